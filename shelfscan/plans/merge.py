@@ -18,16 +18,22 @@ from shelfscan.operators import history as H
 RUN = "scrapy_time"
 
 
-def merge_history_runs(history: DataFrame, table_path: str, runs_per_merge: int = 1) -> DataFrame:
-    """Upsert the typed history into the current-state table at ``table_path``, run by run, in time order.
-
-    Each merge reads the stored table, upserts the next runs and writes a new
-    version of the table, so a failed merge leaves the last good version. The run
-    calendar is small (one value per crawl), so it is listed on the driver.
+def merge_history_runs(history: DataFrame, table_path: str, runs_per_merge: int | None = None,
+                       max_merges: int = 8) -> DataFrame:
+    """Upsert the typed history into the current-state table at ``table_path``, in time order.
+
+    Each merge reads the stored table, upserts the next runs (oldest first) and
+    writes a new version of the table, so a failed merge leaves the last good
+    version. By default consecutive runs are merged a few at a time (at most
+    ``max_merges`` commits); ``runs_per_merge=1`` merges strictly run by run and
+    gives the same table. The run calendar is small (one value per crawl), so it
+    is listed on the driver.
     """
     spark = history.sparkSession
     history = history.distinct().withColumn("run_id", S.run_id(RUN))
     runs = [r[0] for r in history.select("run_id").distinct().orderBy("run_id").collect()]
+    if runs_per_merge is None:
+        runs_per_merge = max(1, -(-len(runs) // max_merges))
     current = None
     version = 0
     for start in range(0, len(runs), runs_per_merge):
