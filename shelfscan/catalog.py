@@ -16,15 +16,23 @@ from shelfscan import schemas
 from shelfscan.functions import scalars as S
 from shelfscan.operators import clean as C
 from shelfscan.operators import extract as X
+from shelfscan.operators import graph as G
 from shelfscan.operators import history as H
+from shelfscan.operators import learn as ML
+from shelfscan.operators import listings as L
 from shelfscan.operators import reports as R
 from shelfscan.operators import reshape as RS
+from shelfscan.operators import sketches as K
 from shelfscan.operators import variants as V
 from shelfscan.plans import pipeline as P
+from shelfscan.plans.merge import merge_history_runs
 from shelfscan.profile import DEFAULT
 from shelfscan.session import fresh_path
 from shelfscan.sources import history as store
 from shelfscan.sources import tables
+from shelfscan.streaming import captures as SC
+from shelfscan.streaming import manifest as SM
+from shelfscan.streaming import tables as ST
 
 RUN = "scrapy_time"
 
@@ -199,7 +207,6 @@ def catalog_as_of(spark: SparkSession, tables_dir: str, as_of: str = "2025-07-01
 
 
 def current_catalog_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from shelfscan.plans.merge import merge_history_runs
     return merge_history_runs(_history(spark, tables_dir), fresh_path(spark, "current-catalog"))
 
 
@@ -291,3 +298,148 @@ def material_blend_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.name_variants(_history(spark, tables_dir))
+
+
+# --- listings, captures and the manifest ---------------------------------------
+
+def listing_rank_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.listing_rank_changes(_parsed(spark, tables_dir))
+
+
+def category_assortment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.category_assortment(_parsed(spark, tables_dir))
+
+
+def listing_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.listing_coverage(_parsed(spark, tables_dir))
+
+
+def listing_vs_page_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.listing_vs_page_price(_parsed(spark, tables_dir))
+
+
+def misaligned_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.misaligned_listings(_parsed(spark, tables_dir))
+
+
+def capture_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.capture_inventory(tables.page_captures(spark, tables_dir))
+
+
+def sustainable_materials_census(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.sustainable_materials_census(_parsed(spark, tables_dir))
+
+
+def run_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.run_freshness(tables.crawl_runs(spark, tables_dir))
+
+
+# --- colour families -------------------------------------------------------------
+
+def swatch_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.swatch_components(_parsed(spark, tables_dir))
+
+
+def swatch_family_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.swatch_family_mismatch(G.swatch_components(_parsed(spark, tables_dir)))
+
+
+# --- approximate aggregates ------------------------------------------------------
+
+def approx_distinct_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return K.approx_distinct_products(tables.raw_extracts(spark, tables_dir))
+
+
+def approx_price_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return K.approx_price_quantiles(tables.raw_extracts(spark, tables_dir))
+
+
+def heavy_hitter_colors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return K.heavy_hitter_colors(tables.raw_extracts(spark, tables_dir))
+
+
+# --- learned models --------------------------------------------------------------
+
+def price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ML.price_model(_history(spark, tables_dir))
+
+
+def fit_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ML.fit_imputation(_history(spark, tables_dir))
+
+
+def material_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ML.material_clusters(_history(spark, tables_dir))
+
+
+# --- streams ---------------------------------------------------------------------
+# Each stream reads its table's files from the folder, runs until it has read
+# everything available (a restart resumes from its checkpoint), and returns its
+# state tables as read back.
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = fresh_path(spark, name)
+    return f"{base}/state", f"{base}/checkpoint"
+
+
+def streaming_capture_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    state, checkpoint = _stream_dirs(spark, "capture-dedup")
+    stream = ST.stream_table(spark, tables_dir, "page_captures", schemas.PAGE_CAPTURES)
+    SC.dedup_captures(stream, state, checkpoint)
+    return SC.stored_captures(spark, state)
+
+
+def streaming_run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    state, checkpoint = _stream_dirs(spark, "run-metrics")
+    stream = ST.stream_table(spark, tables_dir, "page_captures", schemas.PAGE_CAPTURES)
+    SC.run_metrics_stream(stream, state, checkpoint)
+    return SC.stored_run_metrics(spark, state)
+
+
+def streaming_price_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    state, checkpoint = _stream_dirs(spark, "price-alerts")
+    stream = ST.stream_table(spark, tables_dir, "page_captures", schemas.PAGE_CAPTURES)
+    SC.price_alerts_stream(stream, state, checkpoint)
+    return SC.stored_price_alerts(spark, state)
+
+
+def new_product_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    state, checkpoint = _stream_dirs(spark, "sightings")
+    stream = ST.stream_table(spark, tables_dir, "page_captures", schemas.PAGE_CAPTURES)
+    SC.sightings_stream(stream, state, checkpoint)
+    return SC.stored_sightings(spark, state)
+
+
+def daily_capture_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    state, checkpoint = _stream_dirs(spark, "daily-volume")
+    stream = ST.stream_table(spark, tables_dir, "page_captures", schemas.PAGE_CAPTURES)
+    SC.daily_volume_stream(stream, state, checkpoint)
+    return SC.stored_daily_volume(spark, state)
+
+
+def manifest_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    state, checkpoint = _stream_dirs(spark, "manifest-dedup")
+    stream = ST.stream_table(spark, tables_dir, "crawl_runs", schemas.CRAWL_RUNS)
+    SM.manifest_dedup(stream, state, checkpoint)
+    return SM.stored_manifest_entries(spark, state)
+
+
+def manifest_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    state, checkpoint = _stream_dirs(spark, "manifest-completeness")
+    stream = ST.stream_table(spark, tables_dir, "crawl_runs", schemas.CRAWL_RUNS)
+    SM.manifest_completeness(stream, tables.page_captures(spark, tables_dir), state, checkpoint)
+    return SM.stored_completeness(spark, state)
+
+
+def incremental_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    state, checkpoint = _stream_dirs(spark, "incremental")
+    stream = ST.stream_table(spark, tables_dir, "crawl_runs", schemas.CRAWL_RUNS)
+    SM.incremental_snapshots(stream, tables.page_captures(spark, tables_dir), state, checkpoint, keep_trend=False)
+    return SM.stored_history(spark, state)
+
+
+def live_catalog_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    state, checkpoint = _stream_dirs(spark, "live-trend")
+    stream = ST.stream_table(spark, tables_dir, "crawl_runs", schemas.CRAWL_RUNS)
+    SM.incremental_snapshots(stream, tables.page_captures(spark, tables_dir), state, checkpoint, keep_trend=True)
+    return SM.stored_trend(spark, state)

@@ -67,7 +67,7 @@ def parse_pages(captures: DataFrame, selectors: tuple[Selector, ...] = DEFAULT.s
     spark = captures.sparkSession
     source = captures.select("capture_id", "scrapy_time", "url", "html")
     wanted = min_partitions or spark.sparkContext.defaultParallelism
-    if source.rdd.getNumPartitions() < wanted:
+    if not captures.isStreaming and source.rdd.getNumPartitions() < wanted:
         source = source.repartition(wanted)
     schema = parsed_schema(selectors)
     return source.mapInArrow(_page_parser(selectors, schema), schema)

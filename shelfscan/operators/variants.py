@@ -228,3 +228,29 @@ def color_misses(raw: DataFrame) -> DataFrame:
     """Collected lines whose colour is null, counted per run, seed and product."""
     return raw.where(F.col("color").isNull()).groupBy(RUN, "seed_id", "product_id").agg(
         F.count(F.lit(1)).alias("lines"))
+
+
+def manifest_completeness(parsed: DataFrame, announced: DataFrame, profile: SiteProfile = DEFAULT) -> DataFrame:
+    """Per announced (run, listing): whether the listing, its seeds' pages and their variants' pages were captured."""
+    listings = announced.select(RUN, "url").distinct()
+    captured = parsed.select(RUN, "url", F.lit(True).alias("captured"))
+    seed_rows = seeds(parsed, profile, listings)
+    per_seed = (seed_rows.groupBy(RUN, "listing_url").agg(F.count(F.lit(1)).alias("seeds")))
+    seed_pages = (seed_rows.select(RUN, "listing_url", "seed_id", "seed_url").distinct()
+                  .join(captured.withColumnRenamed("url", "seed_url"), [RUN, "seed_url"], "left"))
+    seeds_missing = seed_pages.groupBy(RUN, "listing_url").agg(
+        F.count_distinct(F.when(F.col("captured").isNull(), F.col("seed_id"))).alias("seed_pages_missing"))
+    edges = swatch_edges(parsed, seed_rows, profile).where(F.col("variant_id").isNotNull())
+    variants_missing = (edges.select(RUN, "listing_url", "variant_id", "variant_url").distinct()
+                        .join(captured.withColumnRenamed("url", "variant_url"), [RUN, "variant_url"], "left")
+                        .groupBy(RUN, "listing_url").agg(F.count_distinct(
+                            F.when(F.col("captured").isNull(), F.col("variant_id"))).alias("variant_pages_missing")))
+    base = listings.join(captured, [RUN, "url"], "left").select(
+        RUN, F.col("url").alias("listing_url"), F.coalesce("captured", F.lit(False)).alias("listing_captured"))
+    return (base.join(per_seed, [RUN, "listing_url"], "left")
+            .join(seeds_missing, [RUN, "listing_url"], "left")
+            .join(variants_missing, [RUN, "listing_url"], "left")
+            .select(RUN, "listing_url", "listing_captured",
+                    F.coalesce("seeds", F.lit(0)).cast("bigint").alias("seeds"),
+                    F.coalesce("seed_pages_missing", F.lit(0)).cast("bigint").alias("seed_pages_missing"),
+                    F.coalesce("variant_pages_missing", F.lit(0)).cast("bigint").alias("variant_pages_missing")))
