@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from shelfscan.functions import scalars as S
 from shelfscan.functions.markup import Selector, select
 from shelfscan.profile import DEFAULT, SiteProfile
+from shelfscan.session import stage
 
 ELEMENT = T.StructType([
     T.StructField("text", T.StringType()),
@@ -74,17 +75,25 @@ def parse_pages(captures: DataFrame, selectors: tuple[Selector, ...] = DEFAULT.s
 
 
 def parsed_captures(captures: DataFrame, profile: SiteProfile = DEFAULT,
-                    min_partitions: int | None = None) -> DataFrame:
+                    min_partitions: int | None = None, staged: bool = True) -> DataFrame:
     """Parse every capture once and keep one row per capture.
 
     ``scrapy_time`` becomes the run as a timestamp; the stamp text is kept as ``stamp``. Copies of a capture (same capture_id)
     count once; deduplication runs on the parsed rows, so the HTML never moves
     through a shuffle. The result is hash-partitioned by (run, url), the key every
     page lookup joins on.
+
+    Listing, seed and variant lookups all read the parsed pages, and Spark does
+    not share the parse between them by itself, so by default the result is
+    staged once in the shared checkpoint folder (which also keeps its
+    partitioning). A stream is never staged.
     """
     parsed = parse_pages(captures, profile.selectors, min_partitions)
     parsed = parsed.withColumnRenamed("scrapy_time", "stamp").withColumn("scrapy_time", S.run_time("stamp"))
-    return parsed.repartition("scrapy_time", "url").dropDuplicates(["scrapy_time", "url", "capture_id"])
+    parsed = parsed.repartition("scrapy_time", "url").dropDuplicates(["scrapy_time", "url", "capture_id"])
+    if staged and not captures.isStreaming:
+        parsed = stage(parsed)
+    return parsed
 
 
 def _text(arr: str, i: int = 0):

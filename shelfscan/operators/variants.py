@@ -53,7 +53,10 @@ def run_listing_pages(parsed: DataFrame, profile: SiteProfile = DEFAULT,
 
 def seeds(parsed: DataFrame, profile: SiteProfile = DEFAULT, listings: DataFrame | None = None) -> DataFrame:
     """One row per listed card with an article code: the seeds of the variant search."""
-    pages = parsed.join(run_listing_pages(parsed, profile, listings), [RUN, "url"], "left_semi")
+    if listings is None:
+        pages = parsed.where(S.is_listing_url("url", profile))
+    else:
+        pages = parsed.join(run_listing_pages(parsed, profile, listings), [RUN, "url"], "left_semi")
     return (
         listing_products(pages)
         .where(F.col("product_id").isNotNull())

@@ -48,9 +48,7 @@ def catalog_snapshot(captures: DataFrame, profile: SiteProfile = DEFAULT,
 
     ``listings`` (scrapy_time, url) limits the seeds to chosen listing pages.
     """
-    parsed = X.parsed_captures(captures, profile)
-    if staged:
-        parsed = stage(parsed)
+    parsed = X.parsed_captures(captures, profile, staged=staged)
     raw = V.collect_variants(parsed, profile, listings)
     if staged:
         raw = stage(raw)
