@@ -77,14 +77,20 @@ def overwrite_table(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+# CSV has no null: a missing value is written as this token, and empty text as "".
+CSV_NULL = "\\N"
+
+
 def csv_write(rows: DataFrame, path: str) -> None:
     """Save rows as CSV files with a header; quotes and commas inside values are escaped."""
     (rows.write.mode("overwrite").option("header", True).option("escape", '"')
-     .option("nullValue", None).option("emptyValue", '""').csv(path))
+     .option("nullValue", CSV_NULL).option("emptyValue", '""')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def csv_read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV files with a header under an explicit schema; nothing is inferred or trimmed."""
     return (spark.read.schema(schema).option("header", True).option("escape", '"')
+            .option("nullValue", CSV_NULL).option("emptyValue", "")
             .option("multiLine", True).option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False).csv(path))
