@@ -443,3 +443,7 @@ def live_catalog_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = ST.stream_table(spark, tables_dir, "crawl_runs", schemas.CRAWL_RUNS)
     SM.incremental_snapshots(stream, tables.page_captures(spark, tables_dir), state, checkpoint, keep_trend=True)
     return SM.stored_trend(spark, state)
+
+
+def style_price_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.style_price_spread(_history(spark, tables_dir))

@@ -286,3 +286,20 @@ def name_variants(history: DataFrame) -> DataFrame:
              .select("style_id", "product_name").distinct()
              .groupBy("style_id").agg(F.array_sort(F.collect_list("product_name")).alias("names")))
     return names.where(F.size("names") >= 2).select("style_id", F.size("names").cast("int").alias("n_names"), "names")
+
+
+def style_price_spread(history: DataFrame) -> DataFrame:
+    """Per style and run: how far prices differ across the style's colour variants.
+
+    Each variant's price in the run is its lowest non-null price there; styles
+    whose variants sell at several prices show how colour drives price.
+    """
+    prices = run_prices(history).where(F.col("product_id").isNotNull()).withColumn(
+        "style_id", F.left(F.col("product_id"), F.greatest(F.length("product_id") - 3, F.lit(0))))
+    return prices.groupBy("style_id", RUN).agg(
+        F.count(F.lit(1)).alias("variants"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        (F.max("price") - F.min("price")).alias("spread"),
+        F.count_distinct("price").alias("distinct_prices"),
+    )
