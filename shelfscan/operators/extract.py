@@ -92,7 +92,7 @@ def parsed_captures(captures: DataFrame, profile: SiteProfile = DEFAULT,
     parsed = parsed.withColumnRenamed("scrapy_time", "stamp").withColumn("scrapy_time", S.run_time("stamp"))
     parsed = parsed.repartition("scrapy_time", "url").dropDuplicates(["scrapy_time", "url", "capture_id"])
     if staged and not captures.isStreaming:
-        parsed = stage(parsed)
+        parsed = stage(parsed, "parsed-pages")
     return parsed
 
 

@@ -40,7 +40,7 @@ def page_nodes(parsed: DataFrame, profile: SiteProfile = DEFAULT) -> DataFrame:
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(node, label): label is the smallest node of the node's component."""
-    labels = stage(nodes.select("node", F.col("node").alias("label")))
+    labels = stage(nodes.select("node", F.col("node").alias("label")), "family-labels")
     for _ in range(max_rounds):
         neighbour = (edges.join(labels.withColumnRenamed("node", "dst"), ["dst"])
                      .select(F.col("src").alias("node"), "label"))
@@ -49,7 +49,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         jumped = (smallest.alias("s").join(smallest.alias("t"), F.col("s.label") == F.col("t.node"), "left")
                   .select(F.col("s.node").alias("node"),
                           F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label")))
-        updated = stage(jumped)
+        updated = stage(jumped, "family-labels")
         changed = (updated.alias("u").join(labels.alias("o"), "node")
                    .where(F.col("u.label") != F.col("o.label")).limit(1).count())
         labels = updated

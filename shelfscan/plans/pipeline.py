@@ -51,7 +51,7 @@ def catalog_snapshot(captures: DataFrame, profile: SiteProfile = DEFAULT,
     parsed = X.parsed_captures(captures, profile, staged=staged)
     raw = V.collect_variants(parsed, profile, listings)
     if staged:
-        raw = stage(raw)
+        raw = stage(raw, "raw-lines")
     clean = C.clean_catalog(raw.drop("seed_id"), profile)
     rejects = V.page_rejects(parsed, profile, listings)
     metrics = C.run_metrics(raw.drop("seed_id"), clean, profile)

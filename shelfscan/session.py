@@ -47,12 +47,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Materialise a DataFrame once in the shared checkpoint folder and cut its lineage.
+def stage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise a DataFrame once as Parquet in the shared folder and read it back.
 
     Used where several consumers read one expensive result (the parsed pages):
-    it is computed once, survives executor loss, and keeps its partitioning.
+    it is computed once, the lineage is cut, and it survives executor loss. As
+    Parquet, each consumer reads only the columns it needs and its filters reach
+    the scan.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
