@@ -55,6 +55,17 @@ def pick_rows(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.min_by(payload, key).alias("r")).select(*keys, "r.*")
 
 
+def keep_last(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """One row per key set: the last by ``order`` (ascending, nulls first), all other columns breaking ties.
+
+    An aggregation (``max_by``) rather than a window, so it combines map-side.
+    """
+    rest = [c for c in rows.columns if c not in keys and c not in order]
+    key = F.struct(*[F.col(c) for c in order + rest])
+    payload = F.struct(*[c for c in rows.columns if c not in keys])
+    return rows.groupBy(*keys).agg(F.max_by(payload, key).alias("r")).select(*keys, "r.*")
+
+
 def latest_rows(history: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """All rows of each product's latest run."""
     keys = keys or ["product_id"]

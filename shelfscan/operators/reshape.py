@@ -10,7 +10,7 @@ shuffle or window is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscan.functions import scalars as S
@@ -67,3 +67,14 @@ def page_lines(parsed: DataFrame, profile: SiteProfile = DEFAULT) -> DataFrame:
         .select("scrapy_time", "url", F.explode(line_array(F.col("lb"), profile)).alias("l"))
         .select("scrapy_time", "url", "l.*")
     )
+
+
+def forward_fill(rows: DataFrame, partition: list[str], order: str, columns: list[str]) -> DataFrame:
+    """Carry each column's last non-null value down the rows of a partition, in ``order``.
+
+    The window form of carrying values down, for line tables that are already
+    exploded; ``line_array`` does the same inside one page without a shuffle.
+    """
+    w = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.select(*[F.last(c, ignorenulls=True).over(w).alias(c) if c in columns else F.col(c)
+                         for c in rows.columns])
