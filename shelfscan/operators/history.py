@@ -149,10 +149,15 @@ def multi_row_products(history: DataFrame) -> DataFrame:
     distinct = history.distinct()
     aggs = [F.count(F.lit(1)).alias("rows")]
     for c in ATTRIBUTES:
-        # A null counts as a value of its own.
-        aggs.append((F.count_distinct(c) + F.max(F.col(c).isNull().cast("int"))).alias(f"n_{c}"))
+        # More than one value (a null counts as one): two different values, or a null beside a value.
+        # Plain min/max/count combine map-side; no distinct-count expansion is needed.
+        aggs += [F.min(c).alias(f"lo_{c}"), F.max(c).alias(f"hi_{c}"), F.count(c).alias(f"n_{c}")]
     grouped = distinct.groupBy(RUN, "product_id").agg(*aggs).where(F.col("rows") >= 2)
-    differing = F.array_compact(F.array(*[F.when(F.col(f"n_{c}") > 1, F.lit(c)) for c in ATTRIBUTES]))
+
+    def varies(c):
+        return (F.col(f"lo_{c}") != F.col(f"hi_{c}")) | ((F.col(f"n_{c}") > 0) & (F.col(f"n_{c}") < F.col("rows")))
+
+    differing = F.array_compact(F.array(*[F.when(varies(c), F.lit(c)) for c in ATTRIBUTES]))
     return grouped.select(RUN, "product_id", "rows", F.array_sort(differing).alias("differing"))
 
 
