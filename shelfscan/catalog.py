@@ -447,3 +447,11 @@ def live_catalog_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def style_price_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.style_price_spread(_history(spark, tables_dir))
+
+
+def colour_price_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.colour_price_premium(_history(spark, tables_dir))
+
+
+def size_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.size_availability(_history(spark, tables_dir))

@@ -303,3 +303,27 @@ def style_price_spread(history: DataFrame) -> DataFrame:
         (F.max("price") - F.min("price")).alias("spread"),
         F.count_distinct("price").alias("distinct_prices"),
     )
+
+
+def colour_price_premium(history: DataFrame) -> DataFrame:
+    """Per colour over the current catalogue: its products' average price against their styles' averages.
+
+    premium is the average, over the colour's priced products, of the product's
+    price minus the average price of its style; a positive premium means the
+    colour sells above its styles' usual price.
+    """
+    latest = latest_products(history).where(F.col("product_price").isNotNull() & F.col("style_id").isNotNull())
+    styles = latest.groupBy("style_id").agg(F.avg("product_price").alias("style_avg"))
+    return (latest.where(F.col("color").isNotNull()).join(styles, ["style_id"])
+            .groupBy("color").agg(
+                F.count(F.lit(1)).alias("products"),
+                F.avg("product_price").alias("avg_price"),
+                F.avg(F.col("product_price") - F.col("style_avg")).alias("premium")))
+
+
+def size_availability(history: DataFrame) -> DataFrame:
+    """Per style and run: the model sizes shown across its colour variants, sorted, and how many."""
+    rows = history.where(F.col("style_id").isNotNull() & F.col("size_model").isNotNull())
+    sizes = (rows.select("style_id", RUN, "size_model").distinct()
+             .groupBy("style_id", RUN).agg(F.array_sort(F.collect_list("size_model")).alias("sizes")))
+    return sizes.select("style_id", RUN, F.size("sizes").cast("int").alias("n_sizes"), "sizes")
