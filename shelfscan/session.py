@@ -34,11 +34,6 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return base.rstrip("/") + "/" + f"{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a 'file:' scheme so a path can be handed to local Python tooling."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through Hadoop's file system API (works for any scheme)."""
     jvm = spark.sparkContext._jvm

@@ -26,6 +26,13 @@ def history_ddl(name: str, path: str) -> str:
             f"PARTITIONED BY ({PARTITION}) LOCATION '{path}'")
 
 
+def register_history(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Register the history folder as a catalogue table (kept if it exists) and pick up its run partitions."""
+    spark.sql(history_ddl(name, path))
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    return spark.table(name)
+
+
 def history_create(spark: SparkSession, path: str, schema: T.StructType = schemas.HISTORY,
                    partition: str = PARTITION) -> None:
     """Create an empty partitioned table at ``path`` unless one is already there."""

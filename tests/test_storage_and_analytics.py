@@ -190,3 +190,12 @@ def test_listing_analytics_against_nested_loops(spark, tables_small):
 def test_entry_points_return_frames(spark, tables_tiny):
     assert catalog.capture_inventory(spark, tables_tiny).count() > 0
     assert set(pq.read_schema(f"{tables_tiny}/page_captures.parquet").names) >= {"capture_id", "html"}
+
+
+def test_history_registers_as_a_catalogue_table(spark, tables_tiny, scratch):
+    path = os.path.join(scratch, "history")
+    rows = pipeline.raw_backfill(tables.raw_extracts(spark, tables_tiny), path)
+    table = store.register_history(spark, "shelfscan_history_test", path)
+    assert table.count() == rows.count()
+    again = store.register_history(spark, "shelfscan_history_test", path)
+    assert sorted(f.name for f in again.schema.fields) == sorted(f.name for f in schemas.HISTORY.fields)
