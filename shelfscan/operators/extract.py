@@ -96,14 +96,25 @@ def parsed_captures(captures: DataFrame, profile: SiteProfile = DEFAULT,
     return parsed
 
 
-def _text(arr: str, i: int = 0):
-    return F.get(F.col(arr), i).getField("text")
+def first_text(arr: str):
+    """Text of the first element of a parsed element array, or null."""
+    return F.get(F.col(arr), 0).getField("text")
 
 
-def _attr(element, name: str):
+def attribute(element, name: str):
+    """An attribute of a parsed element, or null when absent."""
     return element.getField("attrs").getItem(name)
 
 
+def swatch_array():
+    """A page's swatches as array<struct<product_id, color, active>>: inactive first, then active."""
+    def item(active: bool):
+        return lambda x: F.struct(attribute(x, "data-articlecode").alias("product_id"),
+                                  attribute(x, "data-color").alias("color"),
+                                  F.lit(active).alias("active"))
+    return F.concat(F.transform("swatches", item(False)), F.transform("swatches_active", item(True)))
+
+
 # --- listing pages -------------------------------------------------------------
 
 def listing_products(parsed: DataFrame) -> DataFrame:
@@ -115,8 +126,8 @@ def listing_products(parsed: DataFrame) -> DataFrame:
     """
     pages = parsed.where(F.size("listing") > 0)
     zipped = F.arrays_zip(
-        F.transform("cards", lambda x: F.struct(_attr(x, "data-articlecode").alias("product_id"),
-                                                _attr(x, "data-category").alias("product_cat"))).alias("card"),
+        F.transform("cards", lambda x: F.struct(attribute(x, "data-articlecode").alias("product_id"),
+                                                attribute(x, "data-category").alias("product_cat"))).alias("card"),
         F.transform("names", lambda x: x.getField("text")).alias("name"),
         F.transform("prices", lambda x: x.getField("text")).alias("price"),
     )
@@ -150,17 +161,9 @@ def product_pages(parsed: DataFrame, profile: SiteProfile = DEFAULT) -> DataFram
 
 def color_swatches(parsed: DataFrame, profile: SiteProfile = DEFAULT) -> DataFrame:
     """Swatch links of each product page: inactive ones in document order, then active ones."""
-    swatches = F.concat(
-        F.transform("swatches", lambda x: F.struct(_attr(x, "data-articlecode").alias("product_id"),
-                                                   _attr(x, "data-color").alias("color"),
-                                                   F.lit(False).alias("active"))),
-        F.transform("swatches_active", lambda x: F.struct(_attr(x, "data-articlecode").alias("product_id"),
-                                                          _attr(x, "data-color").alias("color"),
-                                                          F.lit(True).alias("active"))),
-    )
     return (
         product_pages(parsed, profile)
-        .select("scrapy_time", "url", F.posexplode(swatches).alias("position", "s"))
+        .select("scrapy_time", "url", F.posexplode(swatch_array()).alias("position", "s"))
         .select("scrapy_time", "url", "position",
                 F.col("s.product_id").alias("product_id"), F.col("s.color").alias("color"),
                 F.col("s.active").alias("active"))
@@ -169,9 +172,9 @@ def color_swatches(parsed: DataFrame, profile: SiteProfile = DEFAULT) -> DataFra
 
 def page_fields_columns(profile: SiteProfile = DEFAULT) -> dict:
     """Short name, price token and price of a parsed product page, as columns."""
-    token = S.price_token(_text("price_value"), profile)
+    token = S.price_token(first_text("price_value"), profile)
     return {
-        "product_name": S.headline_name(_text("headline"), profile),
+        "product_name": S.headline_name(first_text("headline"), profile),
         "price_token": token,
         "price": S.parse_price(token),
     }

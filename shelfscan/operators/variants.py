@@ -13,16 +13,16 @@ and a swatch repeated on a seed page multiplies the colour match.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscan.functions import scalars as S
 from shelfscan.operators.extract import (
-    _attr,
     labelled_blocks,
     listing_products,
     page_fields_columns,
     product_pages,
+    swatch_array,
 )
 from shelfscan.operators.reshape import has_label, line_array
 from shelfscan.profile import DEFAULT, SiteProfile
@@ -30,15 +30,6 @@ from shelfscan.profile import DEFAULT, SiteProfile
 RUN = "scrapy_time"
 
 
-def swatch_array() -> Column:
-    """A page's swatches as array<struct<product_id, color, active>>: inactive first, then active."""
-    def item(active: bool):
-        return lambda x: F.struct(_attr(x, "data-articlecode").alias("product_id"),
-                                  _attr(x, "data-color").alias("color"),
-                                  F.lit(active).alias("active"))
-    return F.concat(F.transform("swatches", item(False)), F.transform("swatches_active", item(True)))
-
-
 def run_listing_pages(parsed: DataFrame, profile: SiteProfile = DEFAULT,
                       listings: DataFrame | None = None) -> DataFrame:
     """(scrapy_time, url) of the listing pages whose cards seed the job.
