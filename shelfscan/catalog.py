@@ -37,8 +37,14 @@ from shelfscan.streaming import tables as ST
 RUN = "scrapy_time"
 
 
-def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.parsed_captures(tables.page_captures(spark, tables_dir), DEFAULT)
+def _parsed(spark: SparkSession, tables_dir: str, pages: str = "all") -> DataFrame:
+    """Parsed captures; ``pages`` = 'listing' or 'product' parses only those pages."""
+    captures = tables.page_captures(spark, tables_dir)
+    if pages == "listing":
+        captures = X.listing_captures(captures, DEFAULT)
+    elif pages == "product":
+        captures = X.product_captures(captures, DEFAULT)
+    return X.parsed_captures(captures, DEFAULT)
 
 
 def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,11 +94,11 @@ def page_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- extraction ----------------------------------------------------------------
 
 def listing_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.listing_products(_parsed(spark, tables_dir))
+    return X.listing_products(_parsed(spark, tables_dir, "listing"))
 
 
 def color_swatches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.color_swatches(_parsed(spark, tables_dir))
+    return X.color_swatches(_parsed(spark, tables_dir, "product"))
 
 
 def variant_expansion(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,19 +106,19 @@ def variant_expansion(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_page_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.product_page_fields(_parsed(spark, tables_dir))
+    return X.product_page_fields(_parsed(spark, tables_dir, "product"))
 
 
 def description_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return X.description_blocks(_parsed(spark, tables_dir))
+    return X.description_blocks(_parsed(spark, tables_dir, "product"))
 
 
 def page_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RS.page_lines(_parsed(spark, tables_dir))
+    return RS.page_lines(_parsed(spark, tables_dir, "product"))
 
 
 def label_census(spark: SparkSession, tables_dir: str) -> DataFrame:
-    blocks = X.description_blocks(_parsed(spark, tables_dir))
+    blocks = X.description_blocks(_parsed(spark, tables_dir, "product"))
     known = tables.known_labels(spark, tables_dir)
     return X.label_census(blocks, known)
 
@@ -307,7 +313,7 @@ def listing_rank_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def category_assortment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.category_assortment(_parsed(spark, tables_dir))
+    return L.category_assortment(_parsed(spark, tables_dir, "listing"))
 
 
 def listing_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -319,7 +325,7 @@ def listing_vs_page_price(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def misaligned_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.misaligned_listings(_parsed(spark, tables_dir))
+    return L.misaligned_listings(_parsed(spark, tables_dir, "listing"))
 
 
 def capture_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -327,7 +333,7 @@ def capture_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sustainable_materials_census(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.sustainable_materials_census(_parsed(spark, tables_dir))
+    return L.sustainable_materials_census(_parsed(spark, tables_dir, "product"))
 
 
 def run_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -96,6 +96,16 @@ def parsed_captures(captures: DataFrame, profile: SiteProfile = DEFAULT,
     return parsed
 
 
+def listing_captures(captures: DataFrame, profile: SiteProfile = DEFAULT) -> DataFrame:
+    """Only the captures of listing pages; the URL test reaches the Parquet scan."""
+    return captures.where(S.is_listing_url("url", profile))
+
+
+def product_captures(captures: DataFrame, profile: SiteProfile = DEFAULT) -> DataFrame:
+    """Only the captures of product pages; the URL test reaches the Parquet scan."""
+    return captures.where(S.is_product_url("url", profile))
+
+
 def first_text(arr: str):
     """Text of the first element of a parsed element array, or null."""
     return F.get(F.col(arr), 0).getField("text")
@@ -117,14 +127,14 @@ def swatch_array():
 
 # --- listing pages -------------------------------------------------------------
 
-def listing_products(parsed: DataFrame) -> DataFrame:
+def listing_products(parsed: DataFrame, profile: SiteProfile = DEFAULT) -> DataFrame:
     """Product cards of each listing page by position.
 
     Positions run to the longest of the card, name and price lists; a shorter list
     gives null there. ``aligned`` is true when the three lists have equal length.
     Pages without the listing container give no rows.
     """
-    pages = parsed.where(F.size("listing") > 0)
+    pages = parsed.where(S.is_listing_url("url", profile) & (F.size("listing") > 0))
     zipped = F.arrays_zip(
         F.transform("cards", lambda x: F.struct(attribute(x, "data-articlecode").alias("product_id"),
                                                 attribute(x, "data-category").alias("product_cat"))).alias("card"),
@@ -145,9 +155,9 @@ def listing_products(parsed: DataFrame) -> DataFrame:
     )
 
 
-def listing_list_sizes(parsed: DataFrame) -> DataFrame:
+def listing_list_sizes(parsed: DataFrame, profile: SiteProfile = DEFAULT) -> DataFrame:
     """Per listing page: the lengths of its card, name and price lists."""
-    return parsed.where(F.size("listing") > 0).select(
+    return parsed.where(S.is_listing_url("url", profile) & (F.size("listing") > 0)).select(
         "scrapy_time", "url",
         F.size("cards").alias("cards"), F.size("names").alias("names"), F.size("prices").alias("prices"),
     )

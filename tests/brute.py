@@ -48,8 +48,8 @@ def product_url(code):
     return f"{DEFAULT.product_url_prefix}{code}{DEFAULT.product_url_suffix}"
 
 
-def cards(page):
-    if not page["listing"]:
+def cards(page, url=None):
+    if not page["listing"] or (url is not None and not is_listing(url)):
         return []
     a = [(e[1].get("data-articlecode"), e[1].get("data-category")) for e in page["cards"]]
     b = [e[0] for e in page["names"]]

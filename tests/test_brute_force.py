@@ -33,7 +33,7 @@ def test_listing_cards(case):
     parsed, pages = case
     got = Counter((r.scrapy_time, r.url, r.position, r.product_id, r.product_cat, r.product_name,
                    r.product_price, r.aligned) for r in extract.listing_products(parsed).collect())
-    want = Counter((run, url) + c for (run, url), p in pages.items() for c in brute.cards(p))
+    want = Counter((run, url) + c for (run, url), p in pages.items() for c in brute.cards(p, url))
     assert got == want
 
 

@@ -59,7 +59,7 @@ def test_listing_with_details(case):
         details[(run, style)].add((colour, fit, comp, size, safety))
     want = Counter()
     for (run, url), p in pages.items():
-        for pos, code, _, name, price, _ in brute.cards(p):
+        for pos, code, _, name, price, _ in brute.cards(p, url):
             if code is None:
                 continue
             style = code[:-3]

@@ -54,7 +54,7 @@ def test_variant_expansion(case):
     for (run, url), p in pages.items():
         if not brute.is_listing(url):
             continue
-        for _, seed, *_ in brute.cards(p):
+        for _, seed, *_ in brute.cards(p, url):
             seed_page = pages.get((run, brute.product_url(seed))) if seed else None
             if seed_page is None:
                 continue
@@ -70,7 +70,7 @@ def test_listing_rank_changes(case):
            for r in listings.listing_rank_changes(parsed).collect()}
     first = {}
     for (run, url), p in pages.items():
-        for pos, code, *_ in brute.cards(p):
+        for pos, code, *_ in brute.cards(p, url):
             if code is not None and (run, url, code) not in first:
                 first[(run, url, code)] = pos
     runs_of = defaultdict(set)
@@ -91,7 +91,7 @@ def test_category_assortment_and_listing_prices(case):
            for r in listings.category_assortment(parsed).collect()}
     groups = defaultdict(list)
     for (run, url), p in pages.items():
-        for _, code, cat, _, price, aligned in brute.cards(p):
+        for _, code, cat, _, price, aligned in brute.cards(p, url):
             if code is not None and aligned:
                 groups[(run, cat)].append((code, brute.price_of(price)))
     want = {}
@@ -108,7 +108,7 @@ def test_category_assortment_and_listing_prices(case):
                 for r in listings.listing_vs_page_price(parsed).collect()}
     listed = defaultdict(list)
     for (run, url), p in pages.items():
-        for _, code, _, _, price, aligned in brute.cards(p):
+        for _, code, _, _, price, aligned in brute.cards(p, url):
             if code is not None and aligned and brute.price_of(price) is not None:
                 listed[(run, code)].append(brute.price_of(price))
     want_diff = {}

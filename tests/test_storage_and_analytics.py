@@ -177,7 +177,7 @@ def test_listing_analytics_against_nested_loops(spark, tables_small):
     cov = {r.scrapy_time: (r.listed, r.reached) for r in listings.listing_coverage(parsed).collect()}
     listed, reached = defaultdict(set), defaultdict(set)
     for (run, url), page in pages.items():
-        for _, code, *_ in brute.cards(page):
+        for _, code, *_ in brute.cards(page, url):
             if code is not None:
                 listed[run].add(code)
     for r in variants.variant_expansion(parsed).collect():
