@@ -52,3 +52,15 @@ def test_filters_and_columns_reach_the_scan(spark, tables_tiny):
     assert "PushedFilters: [IsNotNull(scrapy_time), StringStartsWith(scrapy_time" in plan
     pruned = tables.raw_extracts(spark, tables_tiny).select("product_price")
     assert "ReadSchema: struct<product_price:string>" in pruned._jdf.queryExecution().executedPlan().toString()
+
+
+def test_run_filter_of_the_manifest_jobs_reaches_the_scan(spark, tables_tiny):
+    from datetime import datetime
+
+    from shelfscan.streaming.manifest import captures_of_runs
+    runs = spark.createDataFrame([(datetime(2026, 7, 6, 9, 53),)], "scrapy_time timestamp_ntz")
+    picked = captures_of_runs(tables.page_captures(spark, tables_tiny), runs)
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "StringStartsWith(scrapy_time,2026-07-06 09:53)" in plan
+    stamps = {r.scrapy_time[:16] for r in picked.select("scrapy_time").collect()}
+    assert stamps <= {"2026-07-06 09:53"}
