@@ -1,0 +1 @@
+"""Column functions and the per-page element selector."""

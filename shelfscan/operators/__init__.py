@@ -1,0 +1 @@
+"""DataFrame operators: extraction, reshaping, variant joins, cleaning, history, reports, analytics."""

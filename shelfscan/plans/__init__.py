@@ -1,0 +1 @@
+"""Composite jobs: the catalogue job, loads into the history, and the current-state merge."""

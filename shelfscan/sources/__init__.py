@@ -1,0 +1 @@
+"""Input tables with explicit schemas, and the stored history table."""

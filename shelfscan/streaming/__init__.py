@@ -1,0 +1 @@
+"""Streaming jobs over the crawl manifest and the capture stream."""
