@@ -175,14 +175,22 @@ def current_catalog(history: DataFrame) -> DataFrame:
     )
 
 
-def merge_run(current: DataFrame | None, run_rows: DataFrame) -> DataFrame:
-    """Upsert one run's typed history rows into a current-state table.
+def run_state(run_rows: DataFrame) -> DataFrame:
+    """Current-state rows of one run's typed history rows: its pick per product, seen once."""
+    picked = pick_rows(run_rows, ["product_id"], PICK_ORDER)
+    return picked.select("product_id", "style_id", "color_id", "product_name", "color", "fit", "product_price",
+                         F.col(RUN).alias("first_seen"), F.col(RUN).alias("last_seen"),
+                         F.lit(1).alias("runs_seen"))
+
+
+def merge_run(current: DataFrame | None, run_rows: DataFrame, single_run: bool = False) -> DataFrame:
+    """Upsert typed history rows (one run, or several) into a current-state table.
 
     New products are inserted; known ones take the run's attributes when the run
     is newer than their last sighting, extend their sighting range and count the
-    run once. ``active`` is recomputed against the newest run merged so far.
+    run once. The result has no ``active`` flag; ``with_active`` adds it.
     """
-    incoming = current_catalog(run_rows).drop("active")
+    incoming = run_state(run_rows) if single_run else current_catalog(run_rows).drop("active")
     if current is None:
         merged = incoming
     else:
@@ -203,5 +211,10 @@ def merge_run(current: DataFrame | None, run_rows: DataFrame) -> DataFrame:
             F.greatest("a.last_seen", "b.last_seen").alias("last_seen"),
             (F.coalesce("a.runs_seen", F.lit(0)) + F.coalesce("b.runs_seen", F.lit(0))).cast("int").alias("runs_seen"),
         )
-    newest = merged.agg(F.max("last_seen")).scalar()
-    return merged.withColumn("active", F.col("last_seen") == newest)
+    return merged
+
+
+def with_active(state: DataFrame) -> DataFrame:
+    """Mark the products seen in the newest run of a current-state table."""
+    newest = state.agg(F.max("last_seen")).scalar()
+    return state.withColumn("active", F.col("last_seen") == newest)

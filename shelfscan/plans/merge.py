@@ -18,32 +18,30 @@ from shelfscan.operators import history as H
 RUN = "scrapy_time"
 
 
-def merge_history_runs(history: DataFrame, table_path: str, runs_per_merge: int | None = None,
-                       max_merges: int = 8) -> DataFrame:
-    """Upsert the typed history into the current-state table at ``table_path``, in time order.
-
-    Each merge reads the stored table, upserts the next runs (oldest first) and
-    writes a new version of the table, so a failed merge leaves the last good
-    version. By default consecutive runs are merged a few at a time (at most
-    ``max_merges`` commits); ``runs_per_merge=1`` merges strictly run by run and
-    gives the same table. The run calendar is small (one value per crawl), so it
-    is listed on the driver.
+def merge_history_runs(history: DataFrame, table_path: str, runs_per_merge: int = 1) -> DataFrame:
+    """Upsert the typed history into the current-state table at ``table_path``, run by run, in time order.
+
+    The distinct history is first stored partitioned by run, so each merge reads
+    only its own run's folder. Each merge reads the stored table, upserts the
+    next run and writes a new version of the table, so a failed merge leaves the
+    last good version. The run calendar is small (one value per crawl), so it is
+    listed on the driver. ``runs_per_merge`` above 1 commits several consecutive
+    runs at a time, with the same result.
     """
     spark = history.sparkSession
-    history = history.distinct().withColumn("run_id", S.run_id(RUN))
-    runs = [r[0] for r in history.select("run_id").distinct().orderBy("run_id").collect()]
-    if runs_per_merge is None:
-        runs_per_merge = max(1, -(-len(runs) // max_merges))
+    base = table_path.rstrip("/")
+    by_run = f"{base}/runs"
+    history.distinct().withColumn("run_id", S.run_id(RUN)).write.partitionBy("run_id").parquet(by_run)
+    stored = spark.read.parquet(by_run)
+    runs = [r[0] for r in stored.select("run_id").distinct().orderBy("run_id").collect()]
     current = None
-    version = 0
-    for start in range(0, len(runs), runs_per_merge):
+    for version, start in enumerate(range(0, len(runs), runs_per_merge), start=1):
         chunk = runs[start:start + runs_per_merge]
-        run_rows = history.where(F.col("run_id").isin(chunk)).drop("run_id")
-        merged = H.merge_run(current, run_rows)
-        version += 1
-        path = f"{table_path.rstrip('/')}/v{version:05d}"
+        run_rows = stored.where(F.col("run_id").isin(chunk)).drop("run_id")
+        merged = H.merge_run(current, run_rows, single_run=len(chunk) == 1)
+        path = f"{base}/v{version:05d}"
         merged.write.parquet(path)
         current = spark.read.parquet(path)
     if current is None:
-        return H.current_catalog(history.drop("run_id"))
-    return current
+        return H.current_catalog(history)
+    return H.with_active(current)
