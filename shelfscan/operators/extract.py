@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from shelfscan.functions import scalars as S
 from shelfscan.functions.markup import Selector, select
 from shelfscan.profile import DEFAULT, SiteProfile
-from shelfscan.session import stage
+from shelfscan.session import stage_bucketed
 
 ELEMENT = T.StructType([
     T.StructField("text", T.StringType()),
@@ -92,7 +92,7 @@ def parsed_captures(captures: DataFrame, profile: SiteProfile = DEFAULT,
     parsed = parsed.withColumnRenamed("scrapy_time", "stamp").withColumn("scrapy_time", S.run_time("stamp"))
     parsed = parsed.repartition("scrapy_time", "url").dropDuplicates(["scrapy_time", "url", "capture_id"])
     if staged and not captures.isStreaming:
-        parsed = stage(parsed, "parsed-pages")
+        parsed = stage_bucketed(parsed, ["scrapy_time", "url"], "parsed-pages")
     return parsed
 
 

@@ -55,3 +55,17 @@ def stage(df: DataFrame, name: str = "stage") -> DataFrame:
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
+
+
+def stage_bucketed(df: DataFrame, keys: list[str], name: str = "stage", buckets: int | None = None) -> DataFrame:
+    """Like ``stage``, but written as a table bucketed by ``keys``.
+
+    Joins on exactly those keys then read the staged side in place and shuffle
+    only the other side. The table is external, stored under the shared folder.
+    """
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    table = "shelfscan_" + path.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, *keys).option("path", path).saveAsTable(table)
+    return spark.table(table)
