@@ -120,7 +120,8 @@ def collect_variants(parsed: DataFrame, profile: SiteProfile = DEFAULT,
     color comes from the seed page's swatches whose article code equals the line's
     own Art. No.; none gives null, several give several rows.
     """
-    edges = swatch_edges(parsed, seeds(parsed, profile, listings), profile)
+    seed_rows = seeds(parsed, profile, listings)
+    edges = swatch_edges(parsed, seed_rows, profile)
     pages = usable_variant_pages(parsed, profile)
     lines = (
         edges.select(RUN, "seed_id", "seed_url", "variant_url")
@@ -129,8 +130,10 @@ def collect_variants(parsed: DataFrame, profile: SiteProfile = DEFAULT,
         .select(RUN, "seed_id", "seed_url", "l.fit", "l.composition", "l.product_id", "l.product_safety",
                 "l.size", "product_name", "product_price")
     )
+    # Only seed pages' swatches can colour a line; the semi-join reads the page buckets in place.
+    seed_pages = seed_rows.select(RUN, F.col("seed_url").alias("url")).distinct()
     seed_swatches = (
-        product_pages(parsed, profile)
+        product_pages(parsed, profile).join(seed_pages, [RUN, "url"], "left_semi")
         .select(RUN, F.col("url").alias("seed_url"), F.explode(swatch_array()).alias("s"))
         .select(RUN, "seed_url", F.col("s.product_id").alias("product_id"), F.col("s.color").alias("color"))
     )
