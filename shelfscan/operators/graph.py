@@ -1,13 +1,10 @@
 """Colour families: connected components of the swatch-link graph.
 
 Nodes are article codes; each captured product page links the code in its URL
-with every code among its swatches (undirected, over all runs). Components are
-found by iterative minimum-label propagation with pointer jumping: each round
-every node takes the smallest label among itself and its neighbours, then the
-label of its label. Rounds repeat until no label changes; each round's labels
-are staged in the shared checkpoint folder so the lineage stays short and a
-lost executor costs one round. The family of a node is the smallest code in its
-component, so the result does not depend on run order.
+with every code among its swatches (undirected, over all runs). The links of
+each step are staged in the shared checkpoint folder, so the lineage stays short
+and a lost executor costs one step. The family of a node is the smallest code in
+its component, so the result does not depend on run order.
 """
 
 from __future__ import annotations
@@ -38,24 +35,50 @@ def page_nodes(parsed: DataFrame, profile: SiteProfile = DEFAULT) -> DataFrame:
     return own.unionByName(linked).where(F.col("node").isNotNull()).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, label): label is the smallest node of the node's component."""
-    labels = stage(nodes.select("node", F.col("node").alias("label")), "family-labels")
-    for _ in range(max_rounds):
-        neighbour = (edges.join(labels.withColumnRenamed("node", "dst"), ["dst"])
-                     .select(F.col("src").alias("node"), "label"))
-        smallest = (labels.unionByName(neighbour).groupBy("node").agg(F.min("label").alias("label")))
-        # Pointer jumping: take the label of the label, which halves chain lengths each round.
-        jumped = (smallest.alias("s").join(smallest.alias("t"), F.col("s.label") == F.col("t.node"), "left")
-                  .select(F.col("s.node").alias("node"),
-                          F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label")))
-        updated = stage(jumped, "family-labels")
-        changed = (updated.alias("u").join(labels.alias("o"), "node")
-                   .where(F.col("u.label") != F.col("o.label")).limit(1).count())
-        labels = updated
-        if changed == 0:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """(node, label): label is the smallest node of the node's component.
+
+    Alternates two steps on the links (Kiveris et al., "Connected Components in
+    MapReduce and Beyond") until neither changes them: first every node links its
+    larger neighbours to the smallest node it knows, then its smaller ones and
+    itself. The links end as stars around each component's smallest node, in a
+    number of steps that grows with the logarithm of the longest chain. No node's
+    neighbours are ever gathered in one row; nodes without links keep themselves.
+    """
+    links = stage(edges.select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+                  .where(F.col("u") != F.col("v")).distinct(), "links")
+    before = _fingerprint(links)
+    while before[0]:
+        links = stage(_small_star(_large_star(links)), "links")
+        after = _fingerprint(links)
+        if after == before:
             break
-    return labels
+        before = after
+    return (nodes.select("node").distinct()
+            .join(links.select(F.col("u").alias("node"), "v"), ["node"], "left")
+            .select("node", F.coalesce("v", "node").alias("label")))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest of the node and its neighbours."""
+    both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return (both.where(F.col("v") > F.col("u")).join(smallest, ["u"])
+            .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    smallest = links.groupBy("u").agg(F.min("v").alias("m"))
+    return (links.join(smallest, ["u"]).select(F.col("v").alias("u"), F.col("m").alias("v"))
+            .unionByName(smallest.select("u", F.col("m").alias("v")))
+            .where(F.col("u") != F.col("v")).distinct())
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Number of links and an order-free checksum of them."""
+    row = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+    return row[0], row[1]
 
 
 def swatch_components(parsed: DataFrame, profile: SiteProfile = DEFAULT) -> DataFrame:
