@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscan.llm.words import map_slices, mixed, shingle_hashes, string_hashes, words_of
+from shelfscan.llm.words import bitmap_of, in_bitmap, map_slices, mixed, shingle_hashes, string_hashes, words_of
 from shelfscan.operators.graph import connected_components
 from shelfscan.session import stage
 
@@ -139,15 +139,20 @@ def similar_pairs(docs: DataFrame, distinct: DataFrame, similarity: float) -> Da
                   .join(sketch.select(F.col("id").alias("b"), F.col("sketch").alias("sketch_b")), ["b"])
                   .where(agree >= (similarity - MARGIN) * SIGNATURE).select("a", "b"), "close-pairs")
 
-    def runs(batch: pa.RecordBatch) -> pa.RecordBatch:
+    wanted = close.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("mark", F.xxhash64("id"))
+    marks = bitmap_of(wanted, "mark")
+
+    def runs(batch: pa.RecordBatch) -> pa.RecordBatch | None:
+        batch = batch.filter(pa.array(in_bitmap(marks, batch.column(2).to_numpy())))
+        if not batch.num_rows:
+            return None
         of, element, _ = shingle_counts(batch.column(1))
         ends = np.r_[0, np.cumsum(np.bincount(of, minlength=batch.num_rows))].astype(np.int32)
         return pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(ends, element.view(np.int64))], ["id", "runs"])
 
-    wanted = close.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     kind = docs.schema["id"].dataType.simpleString()
-    sets = stage(map_slices(docs.join(wanted, ["id"], "left_semi").select("id", "text"), runs, f"id {kind}, runs array<long>")
-                 .dropDuplicates(["id"]), "runs")
+    sets = stage(map_slices(docs.select("id", "text", F.xxhash64("id").alias("mark")), runs, f"id {kind}, runs array<long>")
+                 .join(wanted, ["id"], "left_semi").dropDuplicates(["id"]), "runs")
     both = F.size(F.array_intersect("runs_a", "runs_b"))
     return (close.join(sets.select(F.col("id").alias("a"), F.col("runs").alias("runs_a")), ["a"])
             .join(sets.select(F.col("id").alias("b"), F.col("runs").alias("runs_b")), ["b"])

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscan.llm.words import map_slices, mixed, string_hashes, words_of
+from shelfscan.llm.words import bitmap_of, in_bitmap, map_slices, mixed, string_hashes, words_of
 from shelfscan.session import stage
 
 WINDOW = 5
@@ -27,8 +27,6 @@ UNITS = ("mm cm m km inch inches foot feet yard yards mile miles mg g kg gram gr
          "pound pounds ounce ounces ml l litre litres liter liters gallon gallons second seconds minute minutes hour hours "
          "day days week weeks month months year years cent cents dollar dollars euro euros percent degrees watt watts volt "
          "volts amp amps joule joules newton newtons km/h mph m/s").split()
-#: Positions of the bitmap that tells which windows can be in the benchmark at all: 4 million, whatever its size.
-_BITS = 22
 _NUMBER, _UNIT, _NAME = 1, 2, 3
 
 
@@ -87,7 +85,7 @@ def _windows(df: DataFrame, bitmap: np.ndarray | None = None) -> DataFrame:
     def find(batch: pa.RecordBatch) -> pa.RecordBatch:
         text, position, window, values, is_slot = template_windows(batch.column(1))
         if bitmap is not None:
-            may = np.flatnonzero(bitmap[window >> np.uint64(64 - _BITS)])
+            may = np.flatnonzero(in_bitmap(bitmap, window))
             text, position, window = text[may], position[may], window[may]
             values, is_slot = [v[may] for v in values], [s[may] for s in is_slot]
         used = np.column_stack(is_slot)
@@ -112,8 +110,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id
                            .where(F.col("id").isNotNull()))
                   .select(F.col("id").alias("item"), "window", F.col("position").alias("item_position"),
                           F.col("slots").alias("item_slots")).distinct(), "benchmark-windows")
-    bitmap = np.zeros(1 << _BITS, bool)
-    bitmap[items.select(F.shiftrightunsigned("window", 64 - _BITS).cast("int").alias("bit")).distinct().toArrow()["bit"].to_numpy()] = True
+    bitmap = bitmap_of(items, "window")
     found = (_windows(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where(F.col("id").isNotNull()), bitmap)
              .join(items, ["window"])
              .withColumn("copy", F.col("position") - F.col("item_position")))

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 4 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -45,6 +46,22 @@ def slices(batch: pa.RecordBatch, column: int, size: int = SLICE_BYTES) -> Itera
             yield batch.slice(int(start), int(end - start))
 
 
+#: Positions of a bitmap that tells which hashes can be in a table at all: 4 million, however large the table.
+BITMAP_BITS = 22
+
+
+def bitmap_of(table: DataFrame, hashes: str) -> np.ndarray:
+    """Mark the first bits of a column of 64-bit hashes. Workers use it to leave most other rows out before a join."""
+    bits = table.select(F.shiftrightunsigned(hashes, 64 - BITMAP_BITS).cast("int").alias("bit")).distinct().toArrow()["bit"]
+    marks = np.zeros(1 << BITMAP_BITS, bool)
+    marks[bits.to_numpy()] = True
+    return marks
+
+
+def in_bitmap(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return marks[hashes.view(np.uint64) >> np.uint64(64 - BITMAP_BITS)]
+
+
 @dataclass
 class Words:
     """The words of several texts: ``code`` indexes ``vocabulary``; text i owns the words from ``starts[i]`` to ``starts[i + 1]``."""
