@@ -13,16 +13,14 @@ from shelfscan.llm.dartminhash import near_duplicates
 from shelfscan.llm.disclosure import find_disclosures, sanitised
 from shelfscan.llm.leakage import benchmark_leaks
 from shelfscan.llm.mixing import mix_sources
-from shelfscan.llm.quality import fit_quality, score_quality
+from shelfscan.llm.quality import fit_quality, keep_good
 from shelfscan.llm.queries import GOOD, table
 from shelfscan.session import stage
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects. Documents without an id are kept."""
-    model = fit_quality(docs, table(spark, folder, "labels"))
-    rejected = score_quality(docs, model).where(F.col("score") < GOOD).select("doc_id")
-    return docs.join(rejected, ["doc_id"], "left_anti")
+    """Drop documents that the quality classifier rejects."""
+    return keep_good(docs, fit_quality(docs, table(spark, folder, "labels")), GOOD)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from shelfscan.session import stage
 
-#: Ranges of the random key per source: at a billion documents, a source's range holds some fifteen thousand.
-RANGES = 1 << 16
+#: The random key's first bits number 4096 ranges per source; only within one are documents sorted.
+RANGE_BITS = 12
 WEIGHTS = (3.0, 1.0, 2.0)
 SHARE, MOST_EPOCHS = 1.5, 2.0
 
@@ -66,7 +66,7 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
     key = F.xxhash64(F.lit(seed), F.col(doc_id), F.col("size"))
     sized = stage(docs.select(F.col(doc_id), F.col(source).alias("source"), word_count(F.col(text)).alias("size"))
                   .select(F.col(doc_id).alias("id"), "source", "size", key.alias("key"),
-                          F.shiftrightunsigned(key, 48).cast("int").alias("range")), "sizes")
+                          F.shiftrightunsigned(key, 64 - RANGE_BITS).cast("int").alias("range")), "sizes")
     ranges = sized.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
     sizes = ranges.groupBy("source").agg(F.sum("range_size").alias("source_size"))
     targets = source_targets(sizes, weights, share, most_epochs)

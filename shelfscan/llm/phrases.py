@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscan.llm.words import map_slices, mixed, span_hashes
+from shelfscan.llm.words import columns_ddl, map_slices, mixed, span_hashes
 
 SIGNATURE = 128
 #: Shorter phrases are in nearly every text and say nothing about likeness; a text with none longer keeps them all.
@@ -99,7 +99,7 @@ def add_fingerprints(df: DataFrame, names: dict[str, str]) -> DataFrame:
         marks = [pa.array([row.tobytes().hex() for row in signatures(t, e)], pa.string()) for t, e in zip(texts, ends)]
         return pa.RecordBatch.from_arrays([*batch.columns, *marks], [*batch.schema.names, *names.values()])
 
-    schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields] + [f"`{name}` string" for name in names.values()]
+    schema = [columns_ddl(df), *(f"`{name}` string" for name in names.values())]
     return map_slices(df, sign, ", ".join(schema), next(iter(names)), size=1 << 18)
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscan.llm.words import map_slices, string_bytes, string_hashes, words_of
+from shelfscan.llm.words import columns_ddl, map_slices, string_bytes, string_hashes, words_of
 
 PASSAGE_WORDS = 64
 #: At most about this many labelled documents are fitted on.
@@ -157,3 +157,14 @@ def score_quality(docs: DataFrame, model: dict, doc_id: str = "doc_id", text: st
 
     chosen = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     return map_slices(chosen, score, f"id {chosen.schema['id'].dataType.simpleString()}, score double, passage long").withColumnRenamed("id", doc_id)
+
+
+def keep_good(docs: DataFrame, model: dict, least: float, text: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores at least ``least``."""
+    at = docs.columns.index(text)
+
+    def keep(batch: pa.RecordBatch) -> pa.RecordBatch:
+        starts, x = passages(batch.column(at))
+        return batch.filter(pa.array(_forward(model, x, starts)["score"] >= least))
+
+    return map_slices(docs, keep, columns_ddl(docs), text)
