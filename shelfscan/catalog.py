@@ -37,9 +37,13 @@ from shelfscan.streaming import tables as ST
 RUN = "scrapy_time"
 
 
+def _captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return X.spread(tables.page_captures(spark, tables_dir))
+
+
 def _parsed(spark: SparkSession, tables_dir: str, pages: str = "all") -> DataFrame:
     """Parsed captures; ``pages`` = 'listing' or 'product' parses only those pages."""
-    captures = tables.page_captures(spark, tables_dir)
+    captures = _captures(spark, tables_dir)
     if pages == "listing":
         captures = X.listing_captures(captures, DEFAULT)
     elif pages == "product":
@@ -67,18 +71,18 @@ def clean_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    captures = tables.page_captures(spark, tables_dir)
+    captures = _captures(spark, tables_dir)
     return P.run_catalog_job(captures, fresh_path(spark, "catalog-job"))
 
 
 def catalog_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = fresh_path(spark, "catalog-load")
-    return P.catalog_load(tables.page_captures(spark, tables_dir), f"{out}/history", f"{out}/job")
+    return P.catalog_load(_captures(spark, tables_dir), f"{out}/history", f"{out}/job")
 
 
 def listing_snapshot(spark: SparkSession, tables_dir: str, run: str | None = None,
                      listing_url: str = "https://shop.example/en_us/men/c00000/listing.html") -> DataFrame:
-    captures = tables.page_captures(spark, tables_dir)
+    captures = _captures(spark, tables_dir)
     run = run or P.earliest_run(captures)
     return P.listing_snapshot(captures, run, listing_url, fresh_path(spark, "listing-job"))
 
@@ -125,7 +129,7 @@ def label_census(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def select_elements(spark: SparkSession, tables_dir: str, tag: str = "a", cls: str | None = "link",
                     within: tuple[str, str | None] | None = ("ul", "products-listing small")) -> DataFrame:
-    captures = tables.page_captures(spark, tables_dir)
+    captures = _captures(spark, tables_dir)
     return X.select_elements(captures, tag, cls, within)
 
 
@@ -177,7 +181,7 @@ def history_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def history_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.history_rebuild(tables.catalog_history(spark, tables_dir), tables.raw_extracts(spark, tables_dir),
-                             tables.page_captures(spark, tables_dir), fresh_path(spark, "history-rebuild"))
+                             _captures(spark, tables_dir), fresh_path(spark, "history-rebuild"))
 
 
 def history_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -329,7 +333,7 @@ def misaligned_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def capture_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.capture_inventory(tables.page_captures(spark, tables_dir))
+    return L.capture_inventory(_captures(spark, tables_dir))
 
 
 def sustainable_materials_census(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -433,21 +437,21 @@ def manifest_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def manifest_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     state, checkpoint = _stream_dirs(spark, "manifest-completeness")
     stream = ST.stream_table(spark, tables_dir, "crawl_runs", schemas.CRAWL_RUNS)
-    SM.manifest_completeness(stream, tables.page_captures(spark, tables_dir), state, checkpoint)
+    SM.manifest_completeness(stream, _captures(spark, tables_dir), state, checkpoint)
     return SM.stored_completeness(spark, state)
 
 
 def incremental_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     state, checkpoint = _stream_dirs(spark, "incremental")
     stream = ST.stream_table(spark, tables_dir, "crawl_runs", schemas.CRAWL_RUNS)
-    SM.incremental_snapshots(stream, tables.page_captures(spark, tables_dir), state, checkpoint, keep_trend=False)
+    SM.incremental_snapshots(stream, _captures(spark, tables_dir), state, checkpoint, keep_trend=False)
     return SM.stored_history(spark, state)
 
 
 def live_catalog_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     state, checkpoint = _stream_dirs(spark, "live-trend")
     stream = ST.stream_table(spark, tables_dir, "crawl_runs", schemas.CRAWL_RUNS)
-    SM.incremental_snapshots(stream, tables.page_captures(spark, tables_dir), state, checkpoint, keep_trend=True)
+    SM.incremental_snapshots(stream, _captures(spark, tables_dir), state, checkpoint, keep_trend=True)
     return SM.stored_trend(spark, state)
 
 

@@ -121,6 +121,15 @@ class _Walker(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.pending.append(data)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip a marked section that the parser does not know, up to its end, as browsers do."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            self._flush()
+            end = self.rawdata.find(">", i)
+            return -1 if end < 0 else end + 1
+
     def handle_comment(self, data: str) -> None:
         self._flush()
 

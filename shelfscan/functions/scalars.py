@@ -126,11 +126,10 @@ def composition_parts(composition: Column | str) -> Column:
 
 def material_percent(parts: Column, material: Material) -> Column:
     """First integer of the first searched slot that contains the material's name; 0 otherwise."""
-    candidates = [
-        F.when(F.get(parts, slot).contains(material.needle), F.get(parts, slot))
-        for slot in material.slots
-    ]
-    chosen = candidates[0] if len(candidates) == 1 else F.coalesce(*candidates)
+    if material.slots is None:
+        chosen = F.get(F.filter(parts, lambda part: part.contains(material.needle)), 0)
+    else:
+        chosen = F.coalesce(*(F.when(F.get(parts, slot).contains(material.needle), F.get(parts, slot)) for slot in material.slots))
     digits = F.regexp_substr(chosen, F.lit(r"\d+"))
     return F.coalesce(digits.try_cast("int"), F.lit(0))
 

@@ -57,25 +57,28 @@ def _page_parser(selectors: tuple[Selector, ...], out_schema: T.StructType):
     return parse
 
 
-def parse_pages(captures: DataFrame, selectors: tuple[Selector, ...] = DEFAULT.selectors,
-                min_partitions: int | None = None) -> DataFrame:
+def spread(captures: DataFrame) -> DataFrame:
+    """Deal rows out to all cores when their files give fewer partitions, as one small file does.
+
+    This moves the HTML through a shuffle once. A large table has enough partitions
+    and is left as it is.
+    """
+    cores = captures.sparkSession.sparkContext.defaultParallelism
+    return captures.repartition(cores) if captures.rdd.getNumPartitions() < cores else captures
+
+
+def parse_pages(captures: DataFrame, selectors: tuple[Selector, ...] = DEFAULT.selectors) -> DataFrame:
     """One row per capture row: capture_id, scrapy_time, url and one element array per selector.
 
     Each element is struct<text, attrs>. The HTML column is read here and nowhere after.
-    When the scan yields fewer partitions than the cluster has cores (one large
-    row group, say), the rows are spread first so that parsing runs in parallel.
     """
-    spark = captures.sparkSession
     source = captures.select("capture_id", "scrapy_time", "url", "html")
-    wanted = min_partitions or spark.sparkContext.defaultParallelism
-    if not captures.isStreaming and source.rdd.getNumPartitions() < wanted:
-        source = source.repartition(wanted)
     schema = parsed_schema(selectors)
     return source.mapInArrow(_page_parser(selectors, schema), schema)
 
 
 def parsed_captures(captures: DataFrame, profile: SiteProfile = DEFAULT,
-                    min_partitions: int | None = None, staged: bool = True) -> DataFrame:
+                    staged: bool = True) -> DataFrame:
     """Parse every capture once and keep one row per capture.
 
     ``scrapy_time`` becomes the run as a timestamp; the stamp text is kept as ``stamp``. Copies of a capture (same capture_id)
@@ -88,7 +91,7 @@ def parsed_captures(captures: DataFrame, profile: SiteProfile = DEFAULT,
     staged once in the shared checkpoint folder (which also keeps its
     partitioning). A stream is never staged.
     """
-    parsed = parse_pages(captures, profile.selectors, min_partitions)
+    parsed = parse_pages(captures, profile.selectors)
     parsed = parsed.withColumnRenamed("scrapy_time", "stamp").withColumn("scrapy_time", S.run_time("stamp"))
     parsed = parsed.repartition("scrapy_time", "url").dropDuplicates(["scrapy_time", "url", "capture_id"])
     if staged and not captures.isStreaming:

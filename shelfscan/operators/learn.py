@@ -52,7 +52,7 @@ def price_model(history: DataFrame, test_share: float = 0.25, seed: int = 7) ->
     stages = [
         StringIndexer(inputCols=["fit", "color"], outputCols=["fit_i", "color_i"], handleInvalid="keep"),
         OneHotEncoder(inputCols=["fit_i", "color_i"], outputCols=["fit_v", "color_v"], handleInvalid="keep"),
-        HashingTF(inputCol="name_words", outputCol="name_v", numFeatures=256),
+        HashingTF(inputCol="name_words", outputCol="name_v", numFeatures=1 << 12),
         VectorAssembler(inputCols=["fit_v", "color_v", "name_v", "height", "no_height"]
                         + [f"{m}_pct" for m in MATERIALS], outputCol="features"),
         GBTRegressor(featuresCol="features", labelCol="product_price", maxIter=30, maxDepth=4, seed=seed),
@@ -73,7 +73,7 @@ def fit_classifier(known: DataFrame, seed: int = 7):
     """A pipeline predicting fit from the name words and the material percentages."""
     stages = [
         StringIndexer(inputCol="fit", outputCol="label", handleInvalid="skip"),
-        HashingTF(inputCol="name_words", outputCol="name_v", numFeatures=256),
+        HashingTF(inputCol="name_words", outputCol="name_v", numFeatures=1 << 18),
         VectorAssembler(inputCols=["name_v"] + [f"{m}_pct" for m in MATERIALS], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ]

@@ -26,7 +26,7 @@ RUN = "scrapy_time"
 
 def listing_rank_changes(parsed: DataFrame, profile: SiteProfile = DEFAULT) -> DataFrame:
     """Each listed product's position per run and listing, against the listing's previous captured run."""
-    cards = listing_products(parsed).where(F.col("product_id").isNotNull())
+    cards = listing_products(parsed, profile).where(F.col("product_id").isNotNull())
     first_pos = cards.groupBy(RUN, "url", "product_id").agg(F.min("position").alias("position"))
     runs = (parsed.where(S.is_listing_url("url", profile)).select(RUN, "url")
             .unionByName(first_pos.select(RUN, "url")).distinct())
@@ -42,9 +42,9 @@ def listing_rank_changes(parsed: DataFrame, profile: SiteProfile = DEFAULT) -> D
     )
 
 
-def category_assortment(parsed: DataFrame) -> DataFrame:
+def category_assortment(parsed: DataFrame, profile: SiteProfile = DEFAULT) -> DataFrame:
     """Per run and listing category: cards, distinct products and average listed price (aligned pages only)."""
-    cards = listing_products(parsed).where(F.col("product_id").isNotNull() & F.col("aligned"))
+    cards = listing_products(parsed, profile).where(F.col("product_id").isNotNull() & F.col("aligned"))
     return cards.groupBy(RUN, "product_cat").agg(
         F.count(F.lit(1)).alias("cards"),
         F.count_distinct("product_id").alias("products"),
@@ -54,7 +54,7 @@ def category_assortment(parsed: DataFrame) -> DataFrame:
 
 def listing_coverage(parsed: DataFrame, profile: SiteProfile = DEFAULT) -> DataFrame:
     """Per run: variants listed, reached through swatches, reachable only by swatch, and listed but not reached."""
-    listed = (listing_products(parsed).where(F.col("product_id").isNotNull())
+    listed = (listing_products(parsed, profile).where(F.col("product_id").isNotNull())
               .select(RUN, F.col("product_id").alias("id"), F.lit(True).alias("l")).distinct())
     reached = (variant_expansion(parsed, profile).where(F.col("variant_id").isNotNull())
                .select(RUN, F.col("variant_id").alias("id"), F.lit(True).alias("r")).distinct())
@@ -69,7 +69,7 @@ def listing_coverage(parsed: DataFrame, profile: SiteProfile = DEFAULT) -> DataF
 
 def listing_vs_page_price(parsed: DataFrame, profile: SiteProfile = DEFAULT) -> DataFrame:
     """Products whose listed price differs from the price on their own page in the same run."""
-    listed = (listing_products(parsed).where(F.col("aligned") & F.col("product_id").isNotNull())
+    listed = (listing_products(parsed, profile).where(F.col("aligned") & F.col("product_id").isNotNull())
               .groupBy(RUN, "product_id").agg(F.min(S.parse_price("product_price")).alias("listing_price")))
     pages = product_page_fields(parsed, profile).select(
         RUN, S.url_article_code("url", profile).alias("product_id"), F.col("price").alias("page_price"))
@@ -79,9 +79,9 @@ def listing_vs_page_price(parsed: DataFrame, profile: SiteProfile = DEFAULT) ->
             .select(RUN, "product_id", "listing_price", "page_price"))
 
 
-def misaligned_listings(parsed: DataFrame) -> DataFrame:
+def misaligned_listings(parsed: DataFrame, profile: SiteProfile = DEFAULT) -> DataFrame:
     """Listing pages whose card, name and price lists differ in length."""
-    sizes = listing_list_sizes(parsed)
+    sizes = listing_list_sizes(parsed, profile)
     return sizes.where(~((F.col("cards") == F.col("names")) & (F.col("names") == F.col("prices")))).select(
         RUN, "url", F.col("cards").cast("int"), F.col("names").cast("int"), F.col("prices").cast("int"))
 

@@ -31,7 +31,7 @@ def label_values(blocks: Column, label: str) -> Column:
 
 
 def has_label(blocks: Column, label: str) -> Column:
-    return F.exists(blocks, lambda b: b.getField("label") == F.lit(label))
+    return F.exists(blocks, lambda b: b.getField("label").eqNullSafe(F.lit(label)))
 
 
 def carried(vals: Column, i: Column) -> Column:

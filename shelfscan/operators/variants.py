@@ -49,7 +49,7 @@ def seeds(parsed: DataFrame, profile: SiteProfile = DEFAULT, listings: DataFrame
     else:
         pages = parsed.join(run_listing_pages(parsed, profile, listings), [RUN, "url"], "left_semi")
     return (
-        listing_products(pages)
+        listing_products(pages, profile)
         .where(F.col("product_id").isNotNull())
         .select(RUN, F.col("url").alias("listing_url"), F.col("position").alias("listing_position"),
                 F.col("product_id").alias("seed_id"),
@@ -209,7 +209,7 @@ def listing_with_details(parsed: DataFrame, profile: SiteProfile = DEFAULT,
                          raw: DataFrame | None = None) -> DataFrame:
     """Listing cards joined to the details of every colour variant of the same style in the same run."""
     cards = (
-        listing_products(parsed.where(S.is_listing_url("url", profile)))
+        listing_products(parsed.where(S.is_listing_url("url", profile)), profile)
         .where(F.col("product_id").isNotNull())
         .withColumn("style_id", S.style_id("product_id"))
     )

@@ -53,6 +53,8 @@ def catalog_snapshot(captures: DataFrame, profile: SiteProfile = DEFAULT,
     if staged:
         raw = stage(raw, "raw-lines")
     clean = C.clean_catalog(raw.drop("seed_id"), profile)
+    if staged:
+        clean = stage(clean, "clean-rows")
     rejects = V.page_rejects(parsed, profile, listings)
     metrics = C.run_metrics(raw.drop("seed_id"), clean, profile)
     return Snapshot(raw=raw, clean=clean, rejects=rejects, metrics=metrics)
@@ -113,7 +115,8 @@ def raw_backfill(raw: DataFrame, history_path: str, profile: SiteProfile = DEFAU
     """Clean saved raw exports and load them into the history, replacing any run loaded before."""
     spark = raw.sparkSession
     clean = C.clean_catalog(raw.select(*schemas.RAW_COLUMNS), profile)
-    store.history_replace_runs(store.with_run_id(clean), history_path)
+    loaded = raw.select(S.run_id(S.run_time(RUN)).alias(store.PARTITION)).distinct()
+    store.history_replace_runs(store.with_run_id(clean), history_path, loaded=loaded)
     return store.history_scan(spark, history_path)
 
 

@@ -37,7 +37,8 @@ class Material:
 
     column: str
     needle: str
-    slots: tuple[int, ...]
+    # Comma-separated parts to search, in this order; None searches every part.
+    slots: tuple[int, ...] | None
 
 
 @dataclass(frozen=True)
@@ -85,10 +86,9 @@ class SiteProfile:
     def material_columns(self) -> list[str]:
         return [m.column for m in self.materials]
 
-    def any_slot(self, slots: int = 16) -> "SiteProfile":
-        """The same profile with every material searched in every slot."""
-        return replace(self, materials=tuple(
-            Material(m.column, m.needle, tuple(range(slots))) for m in self.materials))
+    def any_slot(self) -> "SiteProfile":
+        """The same profile with every material searched in every part."""
+        return replace(self, materials=tuple(Material(m.column, m.needle, None) for m in self.materials))
 
 
 DEFAULT = SiteProfile()

@@ -8,6 +8,7 @@ names no such folder (a local session, as in tests) is a private one created.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -24,6 +25,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
     else:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="shelfscan-"))
     return sc.getCheckpointDir()
 
@@ -42,6 +45,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, in any file system that Spark reads."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def stage(df: DataFrame, name: str = "stage") -> DataFrame:
     """Materialise a DataFrame once as Parquet in the shared folder and read it back.
 
@@ -52,6 +62,7 @@ def stage(df: DataFrame, name: str = "stage") -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_path(spark, name)
+    _staged.append((path, None))
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -67,5 +78,22 @@ def stage_bucketed(df: DataFrame, keys: list[str], name: str = "stage", buckets:
     path = fresh_path(spark, name)
     table = "shelfscan_" + path.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    _staged.append((path, table))
     df.write.bucketBy(buckets, *keys).option("path", path).saveAsTable(table)
     return spark.table(table)
+
+
+_staged: list[tuple[str, str | None]] = []
+
+
+def release_staged(spark: SparkSession) -> None:
+    """Remove the intermediate tables that this process has staged so far.
+
+    Results read them until they are written or collected, so call it after that.
+    """
+    while _staged:
+        path, table = _staged.pop()
+        if table:
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+        hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

@@ -10,11 +10,12 @@ are never swallowed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfscan import schemas
 from shelfscan.functions import scalars as S
-from shelfscan.session import exists
+from shelfscan.session import exists, stage
 
 PARTITION = "run_id"
 
@@ -55,17 +56,38 @@ def history_append(rows: DataFrame, path: str, schema: T.StructType = schemas.HI
                    partition: str = PARTITION) -> None:
     """Append rows to the table (created if absent). Loading the same rows twice stores them twice."""
     history_create(rows.sparkSession, path, schema, partition)
-    conform(rows, schema).write.mode("append").partitionBy(partition).parquet(path)
+    by_run(conform(rows, schema), partition).write.mode("append").partitionBy(partition).parquet(path)
 
 
 def history_replace_runs(rows: DataFrame, path: str, schema: T.StructType = schemas.HISTORY,
-                         partition: str = PARTITION) -> None:
-    """Write rows, replacing the partitions of the runs they hold and keeping all others."""
+                         partition: str = PARTITION, loaded: DataFrame | None = None) -> None:
+    """Write rows, replacing the partitions of the runs they hold and keeping all others.
+
+    ``loaded`` (a column of run ids) names the runs that were loaded, so that one
+    which now has no rows does not keep its old ones.
+    """
     history_create(rows.sparkSession, path, schema, partition)
-    (conform(rows, schema).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    replace_runs(conform(rows, schema), path, partition, loaded)
+
+
+def replace_runs(rows: DataFrame, path: str, partition: str, loaded: DataFrame | None = None) -> None:
+    """Overwrite the partitions of ``rows``, and with no rows those of ``loaded`` that ``rows`` lacks."""
+    spark = rows.sparkSession
+    if loaded is not None and exists(spark, path):
+        rows = stage(rows, "replacement")
+        stored = spark.read.schema(rows.schema).parquet(path).select(partition).distinct()
+        gone = stored.join(loaded, [partition], "left_semi").join(rows.select(partition), [partition], "left_anti")
+        for (run,) in gone.collect():  # values of the run calendar
+            rows.drop(partition).limit(0).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{partition}={run}")
+    (by_run(rows, partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(path))
 
 
+def by_run(rows: DataFrame, partition: str) -> DataFrame:
+    """Gather each run's rows in few tasks before a partitioned write; Spark still splits large runs."""
+    return rows.hint("rebalance", F.col(partition))
+
+
 def history_scan(spark: SparkSession, path: str, schema: T.StructType = schemas.HISTORY) -> DataFrame:
     """Read a stored table back with its declared schema."""
     return spark.read.schema(schema).parquet(path)

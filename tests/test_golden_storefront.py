@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from shelfscan.operators import clean, extract, variants
 from shelfscan.plans import pipeline
+from shelfscan.profile import DEFAULT
 from tests import storefront as sf
 
 RUN = datetime(2024, 1, 1, 9, 30)
@@ -68,3 +70,11 @@ def test_copies_of_a_capture_count_once(spark):
     doubled = rows.unionByName(rows.where(F.col("capture_id") <= 2))
     once = sorted(map(tuple, pipeline.catalog_snapshot(rows).clean.collect()))
     assert sorted(map(tuple, pipeline.catalog_snapshot(doubled).clean.collect())) == once
+
+
+def test_another_listing_address_gives_the_same_rows(spark):
+    other = replace(DEFAULT, listing_url_suffix="/index.html")
+    pages = sf.captures(spark, sf.golden_pages())
+    moved = pages.withColumn("url", F.regexp_replace("url", "/listing[.]html$", "/index.html"))
+    got = sorted(tuple(r)[:-1] for r in pipeline.catalog_snapshot(moved, other).clean.collect())
+    assert got == sorted(sf.GOLDEN_HISTORY)

@@ -25,7 +25,8 @@ from tests import brute
 
 
 def split_table(src: str, name: str, dest: str, parts: int, reverse: bool = True) -> list[str]:
-    """Write a table as ``parts`` files, later rows first when ``reverse`` (so old runs arrive late)."""
+    """Write a table as a folder of ``parts`` files, later rows first when ``reverse`` (so old runs arrive late)."""
+    os.makedirs(os.path.join(dest, f"{name}.parquet"), exist_ok=True)
     table = pq.read_table(src)
     n = table.num_rows
     bounds = [n * i // parts for i in range(parts + 1)]
@@ -34,7 +35,7 @@ def split_table(src: str, name: str, dest: str, parts: int, reverse: bool = True
         chunks = chunks[::-1]
     paths = []
     for i, chunk in enumerate(chunks):
-        path = os.path.join(dest, f"{name}_{i:03d}.parquet")
+        path = os.path.join(dest, f"{name}.parquet", f"part-{i:03d}.parquet")
         paths.append(path)
         pq.write_table(chunk, path + ".tmp")
     return paths
