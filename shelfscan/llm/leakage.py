@@ -45,8 +45,8 @@ def template_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
     ``values`` and ``is_slot`` have one array per word of the window. A capitalised
     word is a name; at the start of a sentence only if a name follows or the text
-    has it elsewhere as a name. Names in a row are one name, and a
-    unit belongs to the number before it.
+    has it elsewhere as a name. Names in a row are one name, known by
+    its last word, and a unit belongs to the number before it.
     """
     words = words_of(texts, lower=False)
     kind, hashes, blank, ends = _kinds(words.vocabulary)
@@ -64,8 +64,8 @@ def template_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarra
     joined = np.zeros(len(code), bool)
     joined[1:] = (text[1:] == text[:-1]) & ((kind[1:] == _NAME) & (kind[:-1] == _NAME) | (kind[1:] == _UNIT) & (kind[:-1] == _NUMBER))
     keep = np.flatnonzero(~joined)
-    if len(keep):
-        value = np.add.reduceat(value, keep)
+    last = np.r_[keep[1:], len(code)][:len(keep)] - 1
+    value = value[np.where(kind[keep] == _NAME, last, keep)]
     text, kind = text[keep], kind[keep]
     symbol = mixed(np.where(kind > 0, kind.astype(np.uint64), value))
     n = max(len(keep) - WINDOW + 1, 0)
