@@ -37,14 +37,19 @@ def split_table(src: str, name: str, dest: str, parts: int, reverse: bool = True
     for i, chunk in enumerate(chunks):
         path = os.path.join(dest, f"{name}.parquet", f"part-{i:03d}.parquet")
         paths.append(path)
-        pq.write_table(chunk, path + ".tmp")
+        pq.write_table(chunk, hidden(path))
     return paths
 
 
+def hidden(path: str) -> str:
+    """A name that Spark's readers pass over."""
+    return os.path.join(os.path.dirname(path), "_" + os.path.basename(path))
+
+
 def release(paths: list[str]) -> None:
     """Make prepared part files visible to the stream (a rename is atomic)."""
     for p in paths:
-        os.rename(p + ".tmp", p)
+        os.rename(hidden(p), p)
 
 
 def run_twice_with_restart(spark, start, name, schema, paths, folder, state, checkpoint):
