@@ -31,6 +31,8 @@ from shelfscan.session import stage
 ROUNDS = 3
 #: Longer words are cut after every so many characters; cuts across those places are left out of the sum.
 LONGEST = 32
+#: Text per block: in a larger one, more words repeat, so fewer travel; a worker holds one block at a time.
+BLOCK_BYTES = 12 << 20
 _MARK, _SMOOTH, _CHARACTERS = "▁", 0.1, 2.0**-20
 _BITS = np.uint64(44)
 
@@ -154,7 +156,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
 
     kind = docs.schema["id"].dataType.simpleString()
     rows = map_slices(docs, block, f"ids array<{kind}>, learn array<boolean>, sizes array<long>, codes array<int>, "
-                                   "words array<string>, counts array<long>")
+                                   "words array<string>, counts array<long>", size=BLOCK_BYTES)
     return stage(rows.withColumn("block", F.monotonically_increasing_id()), "text-blocks")
 
 
@@ -207,9 +209,9 @@ def score_documents(docs: DataFrame, learn_from: Column, doc_id: str = "doc_id",
             cut = new + lattice.price(batch.column(0).to_pylist()) * np.log(10)
             count = np.maximum(batch.column(1).to_numpy() - discount, 1e-300)
             price = np.logaddexp(cut, np.log(count / (tokens + 2))) / np.log(10)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(price)], ["word", "count", "price"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(price, pa.float32())], ["word", "count", "price"])
 
-    priced = counts.mapInArrow(price, "word string, count long, price double")
+    priced = counts.mapInArrow(price, "word string, count long, price float")
     lists = (blocks.select("block", F.posexplode("words").alias("at", "word")).join(priced, ["word"])
              .groupBy("block").agg(F.collect_list(F.struct("at", "count", "price")).alias("known")))
     whole = np.log10(tokens + 0.5 * (kinds + 1))
@@ -230,6 +232,6 @@ def score_documents(docs: DataFrame, learn_from: Column, doc_id: str = "doc_id",
 
     kind = plain.schema["id"].dataType.simpleString()
     scored = (blocks.select("block", "ids", "learn", "sizes", "codes").join(lists, ["block"], "left")
-              .select("ids", "learn", "sizes", "codes", F.coalesce("known", F.expr("cast(array() as array<struct<at:int,count:bigint,price:double>>)")).alias("known"))
+              .select("ids", "learn", "sizes", "codes", F.coalesce("known", F.expr("cast(array() as array<struct<at:int,count:bigint,price:float>>)")).alias("known"))
               .mapInArrow(add_up, f"id {kind}, learned boolean, n_tokens long, n_known long, base_score double, score double"))
     return scored.select(F.col("id").alias(doc_id), "learned", "n_tokens", "n_known", F.lit(int(tokens)).cast("long").alias("train_tokens"), "base_score", "score")

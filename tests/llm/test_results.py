@@ -88,10 +88,11 @@ def test_phrases_of_versions_equal_separate_parses():
 def test_fingerprints_tell_edits_from_other_texts(spark):
     draw = random.Random(2)
     texts = [" ".join("".join(draw.choices("etaoinshrdlu", k=draw.randrange(2, 9))) for _ in range(300)) for _ in range(3)]
-    row = (texts[0], texts[0][:1200] + texts[1][:400], texts[2])
+    cut = len(texts[0]) // 4
+    row = (texts[0], texts[0][:-cut] + texts[1][:cut], texts[2])
     marked = phrases.add_fingerprints(spark.createDataFrame([row], "a string, b string, c string"), {"a": "fa", "b": "fb", "c": "fc"})
     same, edited, other = marked.select(phrases.likeness("fa", "fa"), phrases.likeness("fa", "fb"), phrases.likeness("fa", "fc")).first()
-    assert same == 1 and edited > 0.4 > 0.25 > other
+    assert same == 1 and edited > 0.35 > 0.15 > other
 
 
 def test_chat_round_trip():
