@@ -1,7 +1,9 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes (spark, docs, folder) and returns a table; the next one reads it
-back from Parquet. All but the last return the columns of ``documents``.
+back from Parquet. All but the last return the columns of ``documents``. What is to
+be dropped or changed is staged first: its size is then known, and while it is small
+Spark broadcasts it instead of shuffling the texts.
 """
 
 from __future__ import annotations
@@ -25,13 +27,13 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each class of near copies. Documents without an id are kept."""
-    dropped = near_duplicates(docs).where("class_id <> doc_id").select("doc_id")
+    dropped = stage(near_duplicates(docs).where("class_id <> doc_id").select("doc_id"), "dropped-copies")
     return docs.join(dropped, ["doc_id"], "left_anti")
 
 
 def unleaked_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item. Documents without an id are kept."""
-    leaks = benchmark_leaks(docs, table(spark, folder, "benchmark")).select("doc_id").distinct()
+    leaks = stage(benchmark_leaks(docs, table(spark, folder, "benchmark")).select("doc_id").distinct(), "leaks")
     return docs.join(leaks, ["doc_id"], "left_anti")
 
 
@@ -41,7 +43,7 @@ def sanitised_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
              .select("doc_id", F.transform("spans", lambda s: F.struct(s["start"], s["rank"], s["end"])).alias("_spans"))
              .dropDuplicates(["doc_id"]))
     text = F.when(F.col("_spans").isNotNull(), sanitised(F.col("text"), F.col("_spans"))).otherwise(F.col("text"))
-    clean = docs.join(found, ["doc_id"], "left").withColumn("text", text)
+    clean = docs.join(stage(found, "spans"), ["doc_id"], "left").withColumn("text", text)
     changed = F.when(F.col("_spans").isNotNull(), F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return clean.withColumn("n_chars", changed).select(*docs.columns)
 
