@@ -32,7 +32,7 @@ ROUNDS = 3
 #: Longer words are cut after every so many characters; cuts across those places are left out of the sum.
 LONGEST = 32
 #: Text per block: in a larger one, more words repeat, so fewer travel; a worker holds one block at a time.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 10 << 20
 _MARK, _SMOOTH, _CHARACTERS = "▁", 0.1, 2.0**-20
 _BITS = np.uint64(44)
 
@@ -229,6 +229,7 @@ def score_documents(docs: DataFrame, learn_from: Column, doc_id: str = "doc_id",
                 [ids, learn, pa.array(sizes + 1), pa.array(seen.astype(np.int64) + int(ends > 0)),
                  pa.array(base + np.log10(ends + 0.5) - whole), pa.array(score + end)],
                 ["id", "learned", "n_tokens", "n_known", "base_score", "score"])
+            pa.default_memory_pool().release_unused()
 
     kind = plain.schema["id"].dataType.simpleString()
     scored = (blocks.select("block", "ids", "learn", "sizes", "codes").join(lists, ["block"], "left")
