@@ -20,9 +20,11 @@ from shelfscan.operators import graph as G
 from shelfscan.operators import history as H
 from shelfscan.operators import learn as ML
 from shelfscan.operators import listings as L
+from shelfscan.operators import pages as PG
 from shelfscan.operators import reports as R
 from shelfscan.operators import reshape as RS
 from shelfscan.operators import sketches as K
+from shelfscan.operators import trends as TR
 from shelfscan.operators import variants as V
 from shelfscan.plans import pipeline as P
 from shelfscan.plans.merge import merge_history_runs
@@ -310,6 +312,22 @@ def name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.name_variants(_history(spark, tables_dir))
 
 
+def fit_price_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TR.fit_price_trend(_history(spark, tables_dir))
+
+
+def markdown_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TR.markdown_episodes(_history(spark, tables_dir))
+
+
+def launch_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TR.launch_cohorts(_history(spark, tables_dir))
+
+
+def weekly_market_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TR.weekly_market_report(history_rebuild(spark, tables_dir))
+
+
 # --- listings, captures and the manifest ---------------------------------------
 
 def listing_rank_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -344,6 +362,18 @@ def run_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.run_freshness(tables.crawl_runs(spark, tables_dir))
 
 
+def garment_composition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PG.garment_composition(_parsed(spark, tables_dir, "product"))
+
+
+def extraction_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PG.extraction_health(_parsed(spark, tables_dir, "product"))
+
+
+def listing_churn_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PG.listing_churn_by_category(_parsed(spark, tables_dir, "listing"))
+
+
 # --- colour families -------------------------------------------------------------
 
 def swatch_components(spark: SparkSession, tables_dir: str) -> DataFrame:
