@@ -29,8 +29,6 @@ from shelfscan.llm.words import map_slices, mixed, words_of
 from shelfscan.session import stage
 
 ROUNDS = 3
-#: Longer words are cut after every so many characters; cuts across those places are left out of the sum.
-LONGEST = 32
 #: Text per block: in a larger one, more words repeat, so fewer travel; a worker holds one block at a time.
 BLOCK_BYTES = 10 << 20
 _MARK, _SMOOTH, _CHARACTERS = "▁", 0.1, 2.0**-20
@@ -77,12 +75,12 @@ class Lattice:
         return total[0]
 
     def edges(self, words: list[str]) -> tuple[np.ndarray, ...]:
-        """(start, end, piece, offset) of all pieces in all words, and the first position and length of each word."""
+        """(start, end, piece) of all pieces in all words, and the length of each word."""
         points = _code_points("".join(_MARK + w for w in words))
         size = np.fromiter((len(w) + 1 for w in words), np.int64, len(words))
         first = np.cumsum(size) - size
         offset = np.arange(len(points)) - np.repeat(first, size)
-        room = np.minimum(np.repeat(size, size) - offset, LONGEST - offset % LONGEST)
+        room = np.repeat(size, size) - offset
         found, hashes, at = [], np.zeros(len(points), np.uint64), np.arange(len(points))
         for length in range(1, self.longest + 1):
             fits = room[at] >= length
@@ -98,48 +96,61 @@ class Lattice:
                 unknown = np.flatnonzero(unknown)
                 found.append((unknown, np.ones(len(unknown), np.int64), np.full(len(unknown), len(self.order))))
         start, length, piece = (np.concatenate(x) for x in zip(*found))
-        return start, start + length, piece, offset, first, size
-
-    def _sums(self, words: list[str]) -> tuple:
-        start, end, piece, offset, first, size = self.edges(words)
-        p = self.p[piece] * np.where(piece == len(self.order), _CHARACTERS, 1.0)
-        # Positions are numbered within their part of a long word; every part begins with probability 1.
-        part = offset // LONGEST
-        chunk = np.cumsum(np.r_[True, (part[1:] != part[:-1]) | (offset[1:] == 0)]) - 1
-        forward = np.zeros(len(offset) + chunk[-1] + 1)
-        begin = start + chunk[start]
-        finish = end + chunk[start]
-        forward[np.flatnonzero(offset % LONGEST == 0) + np.arange(chunk[-1] + 1)] = 1
-        step = offset[start] % LONGEST
-        order = np.argsort(step, kind="stable")
-        groups = np.split(order, np.cumsum(np.bincount(step, minlength=LONGEST))[:-1])
-        for group in groups:
-            np.add.at(forward, finish[group], forward[begin[group]] * p[group])
-        last = np.r_[np.flatnonzero(np.diff(chunk)), len(offset) - 1] + np.arange(chunk[-1] + 1) + 1
-        word_of_chunk = np.repeat(np.arange(len(words)), -(-size // LONGEST))
-        return forward, last, word_of_chunk, groups, begin, finish, p, piece, chunk[start]
+        return start, start + length, piece, size
+
+    def _sums(self, words: list[str]) -> tuple[np.ndarray, ...]:
+        """The forward recursion over whole words, in natural logarithms.
+
+        Where no piece spans a place of a word, all its cuts meet there: the sums of
+        the parts on both sides multiply. Parts are summed side by side, so only the
+        longest one sets the number of steps.
+        """
+        start, end, piece, size = self.edges(words)
+        n = int(size.sum())
+        spanned = np.cumsum(np.bincount(start + 1, minlength=n + 1) - np.bincount(end, minlength=n + 1))[:n]
+        first = np.flatnonzero(spanned == 0)
+        part = np.repeat(np.arange(len(first)), np.diff(np.r_[first, n]))[start]
+        # Every part has a node before each character and one at its end.
+        begin, finish = start + part, end + part
+        p = np.log(self.p[piece]) + np.where(piece == len(self.order), np.log(_CHARACTERS), 0.0)
+        forward = np.zeros(n + len(first))
+        _add_paths(forward, begin, finish, p, end - first[part])
+        last = np.r_[first[1:], n] + np.arange(len(first))
+        word = np.searchsorted(np.cumsum(size), first, "right")
+        return forward, last, word, begin, finish, p, piece, part, start - first[part]
 
     def price(self, words: list[str]) -> np.ndarray:
         """log10 of each word's probability."""
         if not words:
             return np.zeros(0)
         forward, last, word, *_ = self._sums(words)
-        return np.bincount(word, np.log10(forward[last]), len(words)) + np.log10(self.p[-1])
+        return np.bincount(word, forward[last], len(words)) / np.log(10) + np.log10(self.p[-1])
 
     def expected(self, words: list[str]) -> np.ndarray:
         """How often each piece is expected in the words."""
         if not words:
             return np.zeros(len(self.p))
-        forward, last, _, groups, begin, finish, p, piece, chunk = self._sums(words)
+        forward, last, _, begin, finish, p, piece, part, step = self._sums(words)
         backward = np.zeros(len(forward))
-        backward[last] = 1
-        for group in reversed(groups):
-            np.add.at(backward, begin[group], backward[finish[group]] * p[group])
-        found = np.bincount(piece, forward[begin] * p * backward[finish] / forward[last][chunk], len(self.p))
+        _add_paths(backward, finish, begin, p, step.max() - step)
+        found = np.bincount(piece, np.exp(forward[begin] + p + backward[finish] - forward[last][part]), len(self.p))
         found[-1] += len(words)
         return found
 
 
+def _add_paths(total: np.ndarray, source: np.ndarray, target: np.ndarray, p: np.ndarray, step: np.ndarray) -> None:
+    """Set ``total`` of each target to the log of the summed probabilities of its edges, in the order of ``step``."""
+    order = np.argsort(step * len(total) + target)
+    source, target, p = source[order], target[order], p[order]
+    groups = np.flatnonzero(np.r_[True, target[1:] != target[:-1]])
+    edges = np.r_[0, np.cumsum(np.bincount(step))]
+    bounds = np.searchsorted(groups, edges)
+    for low, high, a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), bounds[:-1].tolist(), bounds[1:].tolist()):
+        if high > low:
+            into = groups[a:b]
+            total[target[into]] = np.logaddexp.reduceat(total[source[low:high]] + p[low:high], into - low)
+
+
 def _blocks(docs: DataFrame) -> DataFrame:
     """One row per few megabytes of text: the documents, their words as numbers, and the different words with their counts."""
 

@@ -59,6 +59,21 @@ def test_lattice_adds_up_all_cuts():
     assert np.allclose(lattice.price(words), [math.log10(cuts("▁" + w)) for w in words])
 
 
+def test_long_words_are_summed_whole(spark, pieces):
+    """Made-up words: one with many cuts, and one of letters that no piece has."""
+    lattice = Lattice(["▁", "a", "b", "ab", "▁a", "ba"])
+    word, p = "ab" * 40, lattice.p
+    sums = [1.0, p[0], p[4] + p[0] * p[1]]
+    for at in range(1, len(word)):
+        sums.append(sums[-1] * p[1 + at % 2] + sums[-2] * p[3 if at % 2 else 5])
+    assert np.allclose(lattice.price([word]), math.log10(sums[-1]) + math.log10(p[-1]))
+    unknown = "ກ" * 100
+    assert np.allclose(lattice.price([unknown]), math.log10(p[0]) + 100 * math.log10(p[-2] * 2.0**-20) + math.log10(p[-1]))
+    assert lattice.expected([unknown, word])[-2] == pytest.approx(100)
+    docs = spark.createDataFrame([(1, f"the {unknown}"), (2, "the water")], "doc_id long, text string")
+    assert all(math.isfinite(r.score) for r in score_documents(docs, F.col("doc_id") == 1, pieces=pieces).collect())
+
+
 def test_base_score_by_hand(spark, pieces):
     docs = spark.createDataFrame([(1, "the The x"), (2, "the y")], "doc_id long, text string")
     rows = {r.doc_id: r for r in score_documents(docs, F.col("doc_id") == 1, pieces=pieces).collect()}
