@@ -1,12 +1,11 @@
 """Near-duplicate documents by DartMinHash signatures and banded joining.
 
-A document is a weighted set: its runs of five words, each weighing one plus the
-logarithm of how often it occurs. DartMinHash (Christiani, 2020) throws hashed
+A document is the set of its runs of five words. All weigh the same, however often
+they occur, so signatures estimate the likeness that is checked. DartMinHash (Christiani, 2020) throws hashed
 darts at the weight of each element: a dart is a rank in time, a position within
 the weight and one of ``SIGNATURE`` coordinates, all drawn from the element's own
 hash. A coordinate keeps the earliest dart that lands within the weight. Two
-documents keep the same dart with a probability equal to their weighted
-similarity, and only about ``SIGNATURE * log(SIGNATURE)`` darts are looked at per
+documents keep the same dart with a probability equal to their similarity, and only about ``SIGNATURE * log(SIGNATURE)`` darts are looked at per
 document, however long it is.
 
 Documents that agree on a band of coordinates are compared by signature, then
@@ -83,15 +82,15 @@ def dart_signatures(text: np.ndarray, element: np.ndarray, weight: np.ndarray, t
 
 
 def signed(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: two hashes of its whole weighted set, its signature and a hash of each band."""
+    """Per document: two hashes of its whole set, its signature and a hash of each band."""
 
     def sign(batch: pa.RecordBatch) -> pa.RecordBatch:
-        of, element, count = shingle_counts(batch.column(1))
+        of, element, _ = shingle_counts(batch.column(1))
         n = batch.num_rows
-        sketch = dart_signatures(of, element, 1 + np.log2(count), n)
+        sketch = dart_signatures(of, element, np.ones(len(of)), n)
         whole = [np.zeros(n, np.uint64) for _ in range(2)]
         for k, sums in enumerate(whole):
-            np.add.at(sums, of, mixed(element * np.uint64(2 * k + 3) + mixed(count + 7 * k)))
+            np.add.at(sums, of, mixed(element * np.uint64(2 * k + 3) + np.uint64(7 * k + 1)))
         bands = sketch[:, :SIGNATURE // BAND * BAND].reshape(n, -1, BAND).astype(np.uint64)
         key = np.tile(np.arange(bands.shape[1], dtype=np.uint64), (n, 1))
         for k in range(BAND):

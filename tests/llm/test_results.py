@@ -33,6 +33,7 @@ def test_near_duplicates_equal_brute_force(spark):
             copy[draw.randrange(120)] = "changed"
             texts.append(" ".join(copy))
     texts += texts[:5]
+    texts += [f"{text} {text}" for text in texts[10:15]]
     of, shingle, _ = shingle_counts(pa.array(texts))
     sets = [set(shingle[of == k].tolist()) for k in range(len(texts))]
     label = list(range(len(texts)))
