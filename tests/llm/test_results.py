@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shelfscan.llm import chat, phrases
+from shelfscan.llm import chat, dartminhash, phrases
 from shelfscan.llm.dartminhash import near_duplicates, shingle_counts
 from shelfscan.llm.disclosure import find_disclosures, sanitised
 from shelfscan.llm.lattice import Lattice, score_documents
@@ -46,6 +46,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r.doc_id: r.class_id for r in found.collect()} == dict(enumerate(label))
 
 
+@pytest.mark.parametrize("block", [1000, 7])
+def test_every_link_of_a_large_group_counts(spark, monkeypatch, block):
+    """Each text is the same one with another word changed, so all are alike."""
+    monkeypatch.setattr(dartminhash, "BLOCK_DOCUMENTS", block)
+    texts = [" ".join("changed" if at == 2 * k else f"w{at}" for at in range(200)) for k in range(80)]
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: (r.class_id, r.links) for r in found.collect()} == {k: (0, 79) for k in range(80)}
+
+
 def test_lattice_adds_up_all_cuts():
     pieces = ["▁", "a", "b", "ab", "▁a", "ba"]
     lattice = Lattice(pieces)
