@@ -52,22 +52,21 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def stage(df: DataFrame, name: str = "stage") -> DataFrame:
+def stage(df: DataFrame, name: str = "stage", **options) -> DataFrame:
     """Materialise a DataFrame once as Parquet in the shared folder and read it back.
 
     Used where several consumers read one expensive result (the parsed pages):
     it is computed once, the lineage is cut, and it survives executor loss. As
     Parquet, each consumer reads only the columns it needs and its filters reach
-    the scan.
+    the scan. ``options`` go to the Parquet writer.
     """
     spark = df.sparkSession
     path = fresh_path(spark, name)
     _staged.append((path, None))
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
-
 def stage_bucketed(df: DataFrame, keys: list[str], name: str = "stage", buckets: int | None = None) -> DataFrame:
     """Like ``stage``, but written as a table bucketed by ``keys``.
 
