@@ -5,9 +5,12 @@ Each function takes a session and a folder of Parquet tables.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscan.llm.collocations import collocations
 from shelfscan.llm.dartminhash import near_duplicates
 from shelfscan.llm.disclosure import KINDS, TERM, find_disclosures
 from shelfscan.llm.language import fit_languages, label_languages
@@ -15,6 +18,7 @@ from shelfscan.llm.lattice import score_documents
 from shelfscan.llm.leakage import benchmark_leaks
 from shelfscan.llm.licences import find_licences
 from shelfscan.llm.mixing import mix_sources
+from shelfscan.llm.packing import pack_documents
 from shelfscan.llm.quality import fit_quality, score_quality
 
 #: Documents at least this likely to be good are kept.
@@ -86,3 +90,18 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_quality(docs, table(spark, folder, "labels"), fold(5) != 0)
     return score_quality(docs, model).select("doc_id", (fold(5) == 0).alias("held_out"), "score",
                                              (F.col("score") >= GOOD).cast("int").alias("predicted"), "passage")
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """The training sequences that documents are cut into, with a checksum of their tokens.
+
+    ``tokenizer_file`` defaults to ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    sequences = pack_documents(table(spark, folder, "documents"), tokenizer_file, end=2)
+    return sequences.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language that stand out most."""
+    return collocations(table(spark, folder, "documents"))
