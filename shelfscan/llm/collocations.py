@@ -4,13 +4,14 @@ Each shard of texts gets an FM-index over word ids: the Burrows-Wheeler transfor
 its words, ordered by the next ``LONGEST`` words. All occurrences of a phrase are then
 one interval of rows. Extending every interval by one word on the left finds all phrases
 of the next length with their counts, in a few array operations. Counts are summed over
-shards; the frequent phrases of one length tell which longer ones are worth counting,
-so rare phrases are never sent anywhere.
+shards. Phrases that may be frequent are found by their hashes first, from single words
+on, and tell which longer ones are worth a look; only they are sent as text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +19,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscan.llm.words import BITMAP_BITS, in_bitmap, map_slices, mixed, string_hashes, words_of
+from shelfscan.llm.words import BITMAP_BITS, map_slices, mixed, string_hashes, words_of
 from shelfscan.session import stage
 
 LONGEST = 5
+#: Lengths at which rare phrases are left out before longer ones are looked at; few are left after that.
+FILTERED = (1, 2, 3)
 BREAKS = "[.,;:!?\n\x0b\x0c\r]"
 #: Bytes of text in a shard.
 SHARD = 8 << 20
 #: Shards are stored in small row groups, as one shard is one large row.
 STORAGE = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 INDEX = "langs array<string>, words array<string>, lang_of_word binary, rows binary"
-COUNTS = "lang string, phrase string, n_words int, count long"
 
 
 def order_rows(symbols: np.ndarray, size: int) -> np.ndarray:
@@ -73,81 +75,121 @@ def phrase_hashes(word_hashes: list[np.ndarray]) -> np.ndarray:
     return mixed(out)
 
 
-def worth(counted: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size that marks the given phrases; it may let others pass, which only costs time."""
+def place(hashes: np.ndarray) -> np.ndarray:
+    """Where a bitmap of fixed size marks a hash, by the upper bits of its lower half."""
+    return (hashes.astype(np.uint32) >> np.uint32(32 - BITMAP_BITS)).astype(np.int32)
 
-    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            words = zip(*(phrase.split(" ") for phrase in batch.column(1).to_pylist()))
-            hashes = phrase_hashes([salted(string_hashes(pa.array(w, pa.string())), string_hashes(batch.column(0))) for w in words])
-            yield pa.RecordBatch.from_arrays([pa.array((hashes >> np.uint64(64 - BITMAP_BITS)).astype(np.int32))], ["bit"])
 
+def bitmap(places: DataFrame) -> np.ndarray:
+    """Marks of phrases that may be frequent. More phrases than it has places let others pass, which only costs time."""
     marks = np.zeros(1 << BITMAP_BITS, bool)
-    marks[counted.select("lang", "phrase").mapInArrow(bits, "bit int").distinct().toArrow()["bit"].to_numpy()] = True
+    marks[places.distinct().toArrow().column(0).to_numpy()] = True
     return marks
 
 
-def salted(words: np.ndarray, langs: np.ndarray) -> np.ndarray:
-    return mixed(words ^ mixed(langs))
-
+@dataclass
+class Shard:
+    """A stored index, read back."""
+
+    langs: pa.Array
+    words: pa.Array
+    lang_of_word: np.ndarray
+    rows: np.ndarray
+
+    def hashes(self) -> np.ndarray:
+        """A hash of each symbol's word and language."""
+        if not len(self.words):
+            return np.zeros(1, np.uint64)
+        return np.r_[np.uint64(0), mixed(string_hashes(self.words) ^ mixed(string_hashes(self.langs)[self.lang_of_word]))]
+
+    def phrases(self, longest: int, marks: dict[int, np.ndarray]) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray]]:
+        """(symbols of the first words, of the second ones, ...), counts and hashes of all phrases of one word, then of two, and so on.
+
+        All intervals of the index are extended to the left by one word at a time.
+        ``marks`` has bitmaps by length: other phrases of that length, and longer ones that
+        hold them, are left out.
+        """
+        # Row ``after[j]`` continues row j by one word: the step that extends an interval to the left, read backwards.
+        after = np.argsort(self.rows, kind="stable")
+        first, hashes = self.rows[after], self.hashes()
+        change = np.r_[True, first[1:] != first[:-1]][:len(first)]
+        new, alive = change, first > 0
+        for length in range(1, longest + 1):
+            if length > 1:
+                interval = np.cumsum(new)[after]
+                new = change | np.r_[True, interval[1:] != interval[:-1]][:len(first)]
+                alive = alive & alive[after]
+            at = np.flatnonzero(new)
+            counts, living = np.diff(np.r_[at, len(first)]), alive[at]
+            spelled, step = [], at[living]
+            for _ in range(length):
+                spelled.append(first[step])
+                step = after[step]
+            own = phrase_hashes([hashes[s] for s in spelled])
+            if length in marks:
+                good = marks[length][place(own)]
+                living[living] = good
+                alive = np.repeat(living, counts)
+                spelled, own = [s[good] for s in spelled], own[good]
+            yield spelled, counts[living], own
+
+
+def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
+    for batch in batches:
+        for k in range(batch.num_rows):
+            yield Shard(*(batch.column(c)[k].values for c in (0, 1)), *(np.frombuffer(batch.column(c)[k].as_buffer(), "<i4") for c in (2, 3)))
+
+
+def count_phrases(index: DataFrame, lengths: range, marks: dict[int, np.ndarray]) -> DataFrame:
+    """(lang, phrase, count) of phrases of the given numbers of words, summed over shards. The phrase of no words counts all words."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in shards(batches):
+            lang = shard.langs.take(pa.array(shard.lang_of_word))
+            for length, (spelled, counts, _) in enumerate(shard.phrases(lengths.stop - 1, marks), 1):
+                if length in lengths and len(counts):
+                    columns = [lang.take(pa.array(spelled[0] - 1)), *(shard.words.take(pa.array(s - 1)) for s in spelled)]
+                    yield keyed(columns[0], pc.binary_join_element_wise(*columns[1:], " "), counts)
+            if 0 in lengths:
+                used = shard.rows[shard.rows > 0] - 1
+                yield keyed(shard.langs, pa.array([""] * len(shard.langs)), np.bincount(shard.lang_of_word[used], minlength=len(shard.langs)))
+
+    # One key column makes small shuffle rows. No phrase has a line break, so the last one ends the language.
+    summed = index.mapInArrow(count, "key string, count long").groupBy("key").agg(F.sum("count").alias("count"))
+    phrase = F.substring_index("key", "\n", -1)
+    return summed.select(F.expr("left(key, length(key) - length(substring_index(key, '\n', -1)) - 1)").alias("lang"), phrase.alias("phrase"),
+                         F.when(phrase == "", 0).otherwise(F.size(F.split(phrase, " "))).alias("n_words"), "count")
+
+
+def keyed(lang: pa.Array, phrase: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pc.binary_join_element_wise(lang, phrase, "\n").cast(pa.string()), pa.array(counts.astype(np.int64))], ["key", "count"])
+
+
+def worth_counting(index: DataFrame, length: int, least: int, marks: dict[int, np.ndarray]) -> np.ndarray:
+    """A bitmap of the phrases of ``length`` words that may occur ``least`` times.
+
+    Most phrases are rare, so at first only counts of their hashes are summed, which travel
+    sorted and in blocks. A bucket gets about as many as eight shards have.
+    """
+    buckets = np.uint64(max(index.count() // 8, 1))
 
-def count_phrases(index: DataFrame, lengths: range, marks: np.ndarray | None = None) -> DataFrame:
-    """(lang, phrase, n_words, count) summed over shards, for phrases of the given numbers of words.
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in shards(batches):
+            *_, (_, counts, hashes) = shard.phrases(length, marks)
+            bucket, keys = (hashes >> np.uint64(32)) % buckets, hashes.astype("<u4")
+            order = np.lexsort((keys, bucket))
+            bucket, columns = bucket[order], (keys[order], np.minimum(counts, least)[order].astype("<u4"))
+            at = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]][:len(bucket)])
+            ends = pa.py_buffer(np.r_[at, len(keys)].astype(np.int32) * 4)
+            blocks = [pa.Array.from_buffers(pa.binary(), len(at), [None, ends, pa.py_buffer(c)]) for c in columns]
+            yield pa.RecordBatch.from_arrays([pa.array(bucket[at].astype(np.int64)), *blocks], ["bucket", "keys", "counts"])
 
-    ``marks`` names phrases one word shorter than the shortest wanted; phrases that hold
-    another one of that length are left out. The phrase of no words counts all words.
-    """
+    def total(blocks: pa.Table) -> pa.Table:
+        keys, counts = (np.frombuffer(b"".join(blocks[c].to_pylist()), "<u4") for c in ("keys", "counts"))
+        keys, which = np.unique(keys, return_inverse=True)
+        return pa.table({"place": place(keys[np.bincount(which, counts, len(keys)) >= least])})
 
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(batch.num_rows):
-                langs, words = pa.array(batch.column(0)[k].as_py(), pa.string()), batch.column(1)[k].values
-                lang = np.frombuffer(batch.column(2)[k].as_buffer(), "<i4")
-                yield from shard_phrases(langs, words, lang, np.frombuffer(batch.column(3)[k].as_buffer(), "<i4"), lengths, marks)
-
-    counted = index.mapInArrow(extend, COUNTS)
-    return counted.groupBy("lang", "phrase", "n_words").agg(F.sum("count").alias("count"))
-
-
-def shard_phrases(langs: pa.Array, words: pa.Array, lang: np.ndarray, rows: np.ndarray, lengths: range,
-                  marks: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Count a shard's phrases by extending all intervals of its index to the left, one word at a time."""
-    # Row ``after[j]`` continues row j by one word: the step that extends an interval to the left, read backwards.
-    after = np.argsort(rows, kind="stable")
-    first = rows[after]
-    hashes = np.r_[np.uint64(0), salted(string_hashes(words), string_hashes(langs)[lang])] if len(words) else np.zeros(1, np.uint64)
-    short = max(lengths.start - 1, 1)
-    alive = first > 0
-    new = np.r_[True, first[1:] != first[:-1]] if len(first) else alive
-    for length in range(1, lengths.stop):
-        if length > 1:
-            interval = np.cumsum(new)[after]
-            new = np.r_[True, (first[1:] != first[:-1]) | (interval[1:] != interval[:-1])] if len(first) else new
-            alive = alive & alive[after]
-        at = np.flatnonzero(new)
-        here = at[alive[at]]
-        spelled, step = [], here
-        for _ in range(length):
-            spelled.append(first[step])
-            step = after[step]
-        if marks is not None and length == short:
-            keep = in_bitmap(marks, phrase_hashes([hashes[s] for s in spelled]))
-            alive = np.zeros(len(first), bool)
-            good = np.zeros(len(at), bool)
-            good[np.searchsorted(at, here[keep])] = True
-            alive = np.repeat(good, np.diff(np.r_[at, len(first)]))
-        if length in lengths and len(here):
-            counts = np.diff(np.r_[at, len(first)])[np.searchsorted(at, here)]
-            phrase = pc.binary_join_element_wise(*(words.take(pa.array(s - 1)) for s in spelled), " ")
-            yield batch_of(langs.take(pa.array(lang[spelled[0] - 1])), phrase, length, counts)
-    if 0 in lengths:
-        yield batch_of(langs, pa.array([""] * len(langs)), 0, np.bincount(lang[first[first > 0] - 1], minlength=len(langs)))
-
-
-def batch_of(lang: pa.Array, phrase: pa.Array, length: int, counts: np.ndarray) -> pa.RecordBatch:
-    sizes = pa.array(np.full(len(counts), length, np.int32))
-    return pa.RecordBatch.from_arrays([lang, phrase.cast(pa.string()), sizes, pa.array(counts.astype(np.int64))],
-                                      ["lang", "phrase", "n_words", "count"])
+    return bitmap(index.mapInArrow(deal, "bucket long, keys binary, counts binary").groupBy("bucket").applyInArrow(total, "place int"))
 
 
 def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
@@ -156,11 +198,11 @@ def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
     The phrase of no words is there for every language and counts all its words.
     """
     index = stage(build_index(docs), "phrase-index", **STORAGE)
-    often = (F.col("count") >= least) | (F.col("n_words") == 0)
-    words = stage(count_phrases(index, range(0, 2)).where(often), "frequent-words")
-    pairs = stage(count_phrases(index, range(2, 3), worth(words.where("n_words = 1"))).where(often), "frequent-pairs")
-    longer = stage(count_phrases(index, range(3, LONGEST + 1), worth(pairs)).where(often), "frequent-phrases")
-    return words.unionByName(pairs).unionByName(longer)
+    marks: dict[int, np.ndarray] = {}
+    for length in FILTERED:
+        marks[length] = worth_counting(index, length, least, marks)
+    counted = count_phrases(index, range(0, LONGEST + 1), marks)
+    return stage(counted.where((F.col("count") >= least) | (F.col("n_words") == 0)), "frequent-phrases")
 
 
 def collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> DataFrame:
