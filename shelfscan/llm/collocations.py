@@ -29,7 +29,7 @@ BREAKS = "[.,;:!?\n\x0b\x0c\r]"
 #: Bytes of text in a shard.
 SHARD = 8 << 20
 #: Shards are stored in small row groups, as one shard is one large row.
-STORAGE = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+STORAGE = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 INDEX = "langs array<string>, words array<string>, lang_of_word binary, rows binary"
 
 
@@ -138,60 +138,86 @@ def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
     for batch in batches:
         for k in range(batch.num_rows):
             yield Shard(*(batch.column(c)[k].values for c in (0, 1)), *(np.frombuffer(batch.column(c)[k].as_buffer(), "<i4") for c in (2, 3)))
+            pa.default_memory_pool().release_unused()
 
 
-def count_phrases(index: DataFrame, lengths: range, marks: dict[int, np.ndarray]) -> DataFrame:
-    """(lang, phrase, count) of phrases of the given numbers of words, summed over shards. The phrase of no words counts all words."""
+def bucket_count(index: DataFrame) -> int:
+    """Counts are summed in so many groups that each gets about what eight shards send."""
+    return max(index.count() // 8, 1)
+
+
+def blocks(bucket: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For values in the order of their buckets: each bucket that has any, and where its values start and end."""
+    start = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]][:len(bucket)])
+    return bucket[start].astype(np.int64), start, np.r_[start, len(bucket)][1:]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in shards(batches):
-            lang = shard.langs.take(pa.array(shard.lang_of_word))
-            for length, (spelled, counts, _) in enumerate(shard.phrases(lengths.stop - 1, marks), 1):
-                if length in lengths and len(counts):
-                    columns = [lang.take(pa.array(spelled[0] - 1)), *(shard.words.take(pa.array(s - 1)) for s in spelled)]
-                    yield keyed(columns[0], pc.binary_join_element_wise(*columns[1:], " "), counts)
-            if 0 in lengths:
-                used = shard.rows[shard.rows > 0] - 1
-                yield keyed(shard.langs, pa.array([""] * len(shard.langs)), np.bincount(shard.lang_of_word[used], minlength=len(shard.langs)))
 
-    # One key column makes small shuffle rows. No phrase has a line break, so the last one ends the language.
-    summed = index.mapInArrow(count, "key string, count long").groupBy("key").agg(F.sum("count").alias("count"))
-    phrase = F.substring_index("key", "\n", -1)
-    return summed.select(F.expr("left(key, length(key) - length(substring_index(key, '\n', -1)) - 1)").alias("lang"), phrase.alias("phrase"),
-                         F.when(phrase == "", 0).otherwise(F.size(F.split(phrase, " "))).alias("n_words"), "count")
+def packed(values: np.ndarray) -> bytes:
+    """Ascending or mostly equal numbers as differences, byte by byte, which compresses well."""
+    return np.diff(values.astype("<u4"), prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
-def keyed(lang: pa.Array, phrase: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pc.binary_join_element_wise(lang, phrase, "\n").cast(pa.string()), pa.array(counts.astype(np.int64))], ["key", "count"])
+def unpacked(values: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(values, np.uint8).reshape(4, -1).T).view("<u4").ravel(), dtype=np.uint32)
 
 
 def worth_counting(index: DataFrame, length: int, least: int, marks: dict[int, np.ndarray]) -> np.ndarray:
     """A bitmap of the phrases of ``length`` words that may occur ``least`` times.
 
-    Most phrases are rare, so at first only counts of their hashes are summed, which travel
-    sorted and in blocks. A bucket gets about as many as eight shards have.
+    Most phrases are rare, so at first only counts of their hashes are summed.
     """
-    buckets = np.uint64(max(index.count() // 8, 1))
+    buckets = np.uint64(bucket_count(index))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches):
             *_, (_, counts, hashes) = shard.phrases(length, marks)
-            bucket, keys = (hashes >> np.uint64(32)) % buckets, hashes.astype("<u4")
+            bucket, keys = (hashes >> np.uint64(32)) % buckets, hashes.astype(np.uint32)
             order = np.lexsort((keys, bucket))
-            bucket, columns = bucket[order], (keys[order], np.minimum(counts, least)[order].astype("<u4"))
-            at = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]][:len(bucket)])
-            ends = pa.py_buffer(np.r_[at, len(keys)].astype(np.int32) * 4)
-            blocks = [pa.Array.from_buffers(pa.binary(), len(at), [None, ends, pa.py_buffer(c)]) for c in columns]
-            yield pa.RecordBatch.from_arrays([pa.array(bucket[at].astype(np.int64)), *blocks], ["bucket", "keys", "counts"])
-
-    def total(blocks: pa.Table) -> pa.Table:
-        keys, counts = (np.frombuffer(b"".join(blocks[c].to_pylist()), "<u4") for c in ("keys", "counts"))
+            keys, counts = keys[order], np.minimum(counts, least)[order]
+            own, start, end = blocks(bucket[order])
+            yield pa.RecordBatch.from_arrays([pa.array(own), *(pa.array([packed(c[a:b]) for a, b in zip(start, end)], pa.binary()) for c in (keys, counts))],
+                                             ["bucket", "keys", "counts"])
+
+    def total(sent: pa.Table) -> pa.Table:
+        keys, counts = (np.concatenate([unpacked(v) for v in sent[c].to_pylist()]) for c in ("keys", "counts"))
         keys, which = np.unique(keys, return_inverse=True)
         return pa.table({"place": place(keys[np.bincount(which, counts, len(keys)) >= least])})
 
     return bitmap(index.mapInArrow(deal, "bucket long, keys binary, counts binary").groupBy("bucket").applyInArrow(total, "place int"))
 
 
+def count_phrases(index: DataFrame, marks: dict[int, np.ndarray]) -> DataFrame:
+    """(lang, phrase, n_words, count) of all phrases that ``marks`` lets pass, summed over shards. The phrase of no words counts all words."""
+    buckets = np.uint64(bucket_count(index))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in shards(batches):
+            used = shard.rows[shard.rows > 0] - 1
+            lang, phrase = [shard.langs], [pa.array([""] * len(shard.langs), pa.string())]
+            counts, hashes = [np.bincount(shard.lang_of_word[used], minlength=len(shard.langs))], [string_hashes(shard.langs)]
+            for spelled, own, marked in shard.phrases(LONGEST, marks):
+                if len(own):
+                    lang.append(shard.langs.take(pa.array(shard.lang_of_word[spelled[0] - 1])))
+                    phrase.append(pc.binary_join_element_wise(*(shard.words.take(pa.array(s - 1)) for s in spelled), " "))
+                    counts.append(own)
+                    hashes.append(marked)
+            bucket = np.concatenate(hashes) % buckets
+            order = np.argsort(bucket, kind="stable")
+            own, start, _ = blocks(bucket[order])
+            at = pa.array(np.r_[start, len(order)].astype(np.int32))
+            columns = [pa.concat_arrays(lang), pa.concat_arrays(phrase), pa.array(np.concatenate(counts))]
+            yield pa.RecordBatch.from_arrays([pa.array(own), *(pa.ListArray.from_arrays(at, c.take(pa.array(order))) for c in columns)],
+                                             ["bucket", "lang", "phrase", "count"])
+
+    def total(sent: pa.Table) -> pa.Table:
+        flat = pa.table({c: pc.list_flatten(sent[c]) for c in ("lang", "phrase", "count")})
+        return flat.group_by(["lang", "phrase"]).aggregate([("count", "sum")]).rename_columns(["lang", "phrase", "count"])
+
+    dealt = index.mapInArrow(deal, "bucket long, lang array<string>, phrase array<string>, count array<long>")
+    n_words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+    return dealt.groupBy("bucket").applyInArrow(total, "lang string, phrase string, count long").withColumn("n_words", n_words)
+
+
 def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
     """All phrases of up to ``LONGEST`` words that occur at least ``least`` times in their language, with exact counts.
 
@@ -201,7 +227,7 @@ def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
     marks: dict[int, np.ndarray] = {}
     for length in FILTERED:
         marks[length] = worth_counting(index, length, least, marks)
-    counted = count_phrases(index, range(0, LONGEST + 1), marks)
+    counted = count_phrases(index, marks)
     return stage(counted.where((F.col("count") >= least) | (F.col("n_words") == 0)), "frequent-phrases")
 
 
