@@ -19,11 +19,13 @@ from shelfscan.operators import extract as X
 from shelfscan.operators import graph as G
 from shelfscan.operators import history as H
 from shelfscan.operators import learn as ML
+from shelfscan.operators import lifecycle as LC
 from shelfscan.operators import listings as L
 from shelfscan.operators import pages as PG
 from shelfscan.operators import reports as R
 from shelfscan.operators import reshape as RS
 from shelfscan.operators import sketches as K
+from shelfscan.operators import templates as TP
 from shelfscan.operators import trends as TR
 from shelfscan.operators import variants as V
 from shelfscan.plans import pipeline as P
@@ -34,6 +36,8 @@ from shelfscan.sources import history as store
 from shelfscan.sources import tables
 from shelfscan.streaming import captures as SC
 from shelfscan.streaming import manifest as SM
+from shelfscan.streaming import reload as SR
+from shelfscan.streaming import schedule as SS
 from shelfscan.streaming import tables as ST
 
 RUN = "scrapy_time"
@@ -175,6 +179,11 @@ def raw_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.raw_backfill(tables.raw_extracts(spark, tables_dir), fresh_path(spark, "raw-backfill"))
 
 
+def raw_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lines = V.collect_variants(_parsed(spark, tables_dir))
+    return P.raw_archive(tables.raw_extracts(spark, tables_dir), lines, fresh_path(spark, "raw-archive"))
+
+
 # --- stored history ------------------------------------------------------------
 
 def history_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -328,8 +337,54 @@ def weekly_market_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TR.weekly_market_report(history_rebuild(spark, tables_dir))
 
 
+# These read the whole rebuilt history: the stored database, the raw exports and the captured pages.
+
+def relisted_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return LC.relisted_models(history_rebuild(spark, tables_dir))
+
+
+def product_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return LC.product_survival(history_rebuild(spark, tables_dir))
+
+
+def history_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    history, path = history_rebuild(spark, tables_dir), fresh_path(spark, "compacted-history")
+    LC.compact_history(history).write.parquet(path)
+    compacted = spark.read.parquet(path)
+    LC.check_compaction(compacted, history)
+    return compacted
+
+
+def stored_run_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = fresh_path(spark, "run-sketches")
+    K.run_sketches(history_rebuild(spark, tables_dir)).write.parquet(path)
+    return K.products_by_period(spark.read.schema(K.RUN_SKETCHES).parquet(path))
+
+
+def price_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return LC.price_level_shifts(_history(spark, tables_dir))
+
+
+def colour_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ML.colour_bundles(_history(spark, tables_dir))
+
+
 # --- listings, captures and the manifest ---------------------------------------
 
+def price_at_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.price_at_capture(_parsed(spark, tables_dir))
+
+
+def catalog_with_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    parsed = _parsed(spark, tables_dir)
+    snapshot = P.snapshot_of_pages(parsed)
+    return L.catalog_with_categories(snapshot.clean, snapshot.raw, parsed)
+
+
+def markup_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return TP.markup_drift(_captures(spark, tables_dir))
+
+
 def listing_rank_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.listing_rank_changes(_parsed(spark, tables_dir))
 
@@ -384,6 +439,10 @@ def swatch_family_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.swatch_family_mismatch(G.swatch_components(_parsed(spark, tables_dir)))
 
 
+def listing_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return G.listing_reach(_parsed(spark, tables_dir))
+
+
 # --- approximate aggregates ------------------------------------------------------
 
 def approx_distinct_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -478,6 +537,20 @@ def incremental_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SM.stored_history(spark, state)
 
 
+def late_page_reload(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    state, checkpoint = _stream_dirs(spark, "late-pages")
+    manifest, captures = (ST.stream_table(spark, tables_dir, name, schema, max_files_per_trigger)
+                          for name, schema in (("crawl_runs", schemas.CRAWL_RUNS), ("page_captures", schemas.PAGE_CAPTURES)))
+    SR.reload_history(manifest, captures, state, checkpoint)
+    return SM.stored_history(spark, state)
+
+
+def overdue_crawls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    state, checkpoint = _stream_dirs(spark, "overdue-crawls")
+    SS.overdue_stream(ST.stream_table(spark, tables_dir, "crawl_runs", schemas.CRAWL_RUNS), state, checkpoint)
+    return SS.stored_overdue(spark, state)
+
+
 def live_catalog_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     state, checkpoint = _stream_dirs(spark, "live-trend")
     stream = ST.stream_table(spark, tables_dir, "crawl_runs", schemas.CRAWL_RUNS)

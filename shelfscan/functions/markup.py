@@ -229,3 +229,30 @@ def select(html: str | None, selectors: tuple[Selector, ...]) -> dict[str, list[
     if html:
         walker.feed(html)
     return walker.finish()
+
+
+class _PathWalker(_Walker):
+    """Collects the path of every element instead of answering selectors."""
+
+    def __init__(self) -> None:
+        super().__init__(())
+        self.paths: set[str] = set()
+        self.open_paths: list[str] = []
+
+    def _open(self, tag: str, attrs: list[tuple[str, str | None]]) -> _Node:
+        node = super()._open(tag, attrs)
+        del self.open_paths[len(self.stack):]
+        klass = dict(attrs).get("class")
+        step = f"{tag}.{klass}" if klass else tag
+        self.open_paths.append(f"{self.open_paths[-1]}/{step}" if self.open_paths else step)
+        self.paths.add(self.open_paths[-1])
+        return node
+
+
+def element_paths(html: str | None) -> list[str]:
+    """The distinct paths of a page's elements: tags with their classes from the outermost element on, as in ``html/body/main.pdp``."""
+    walker = _PathWalker()
+    if html:
+        walker.feed(html)
+    walker.finish()
+    return sorted(walker.paths)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfscan.profile import DEFAULT, Material, SiteProfile
 
 # 'yyyy-MM-dd HH:mm', optionally with ':ss' and a fraction of up to six digits.
-STAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?$"
+STAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -23,12 +23,8 @@ def run_time(stamp: Column | str) -> Column:
     s = _col(stamp)
     seconds = F.when(F.length(s) > 16, F.substring(s, 18, 9)).otherwise(F.lit("0"))
     made = F.try_make_timestamp_ntz(
-        F.substring(s, 1, 4).cast("int"),
-        F.substring(s, 6, 2).cast("int"),
-        F.substring(s, 9, 2).cast("int"),
-        F.substring(s, 12, 2).cast("int"),
-        F.substring(s, 15, 2).cast("int"),
-        seconds.cast("decimal(8,6)"),
+        *(F.substring(s, start, length).try_cast("int") for start, length in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2))),
+        seconds.try_cast("decimal(8,6)"),
     )
     return F.when(s.rlike(STAMP_PATTERN), made)
 

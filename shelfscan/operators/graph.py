@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscan.functions import scalars as S
-from shelfscan.operators.extract import color_swatches
+from shelfscan.operators.extract import color_swatches, listing_products
 from shelfscan.profile import DEFAULT, SiteProfile
 from shelfscan.session import stage
 
@@ -105,3 +105,44 @@ def swatch_family_mismatch(components: DataFrame) -> DataFrame:
              .select(F.lit("split_style").alias("kind"), F.lit(None).cast("string").alias("family"), "style_id",
                      F.size("members").cast("bigint").alias("n"), "members"))
     return mixed.unionByName(split)
+
+
+# --- where shoppers land ---------------------------------------------------------------
+
+#: Chance that a shopper follows a swatch instead of starting again.
+FOLLOW = 0.85
+#: Steps computed between two stored tables, and the relative change at which the shares are exact enough.
+STEPS, CLOSE = 8, 5e-5
+
+
+def listing_reach(parsed: DataFrame, profile: SiteProfile = DEFAULT) -> DataFrame:
+    """Per run: the long-run share of product views that falls on each product a shopper can reach from the listings.
+
+    A shopper enters at a listed card, follows one of a page's swatches with probability
+    ``FOLLOW`` and else enters anew. All visits start alike, so the share of a product is
+    its expected number of views in one visit, over that of all products. These views
+    are summed step by step, for all runs at once, until no product gains noticeably.
+    """
+    cards = listing_products(parsed, profile).where("product_id is not null").groupBy("scrapy_time", "product_id").agg(F.count(F.lit(1)).alias("cards"))
+    total = cards.groupBy("scrapy_time").agg(F.sum("cards").alias("all"))
+    entries = cards.join(total, ["scrapy_time"]).select("scrapy_time", "product_id", (F.col("cards") / F.col("all")).alias("views"))
+    links = (color_swatches(parsed, profile).select("scrapy_time", S.url_article_code("url", profile).alias("product_id"), F.col("product_id").alias("next"))
+             .where("next <> product_id").distinct())
+    key = ["scrapy_time", "product_id"]
+    degree = links.groupBy(*key).agg((FOLLOW / F.count(F.lit(1))).alias("chance"))
+    # A link of each product to itself, without a chance, carries on what it has had so far.
+    kept = degree.select(*key, F.col("product_id").alias("next"), F.lit(None).cast("double").alias("chance"))
+    links = stage(links.join(degree, key).select(*key, "next", "chance").unionByName(kept), "swatch-steps")
+    # ``step`` holds the views of the latest step, ``views`` those of all steps so far.
+    reached = stage(entries.withColumn("step", F.col("views")), "reach")
+    while True:
+        for _ in range(STEPS):
+            moved = F.coalesce(F.col("step") * F.col("chance"), F.lit(0.0))
+            had = F.when(F.col("chance").isNull(), F.col("views")).otherwise(F.lit(0.0))
+            reached = (reached.join(links, key, "left").select("scrapy_time", F.coalesce("next", "product_id").alias("product_id"), (had + moved).alias("views"), moved.alias("step"))
+                       .groupBy(*key).agg(F.sum("views").alias("views"), F.sum("step").alias("step")))
+        reached = stage(reached, "reach")
+        if reached.where(F.col("step") > F.col("views") * CLOSE).isEmpty():
+            break
+    sums = reached.groupBy("scrapy_time").agg(F.sum("views").alias("all"))
+    return reached.join(sums, ["scrapy_time"]).select(*key, (F.col("views") / F.col("all")).alias("reach"))

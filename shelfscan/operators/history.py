@@ -34,11 +34,6 @@ def typed_history(stored: DataFrame) -> DataFrame:
     )
 
 
-def distinct_history(stored: DataFrame) -> DataFrame:
-    """Typed history with whole-row repeats counted once."""
-    return typed_history(stored).distinct()
-
-
 def nulls_last_key(columns: list[str]) -> Column:
     """An ascending ordering key that puts nulls after values, column by column."""
     parts = []
@@ -111,7 +106,7 @@ def validation_reason(stored: DataFrame) -> Column:
     for m in schemas.MATERIALS:
         bad_percent = bad_percent | ~F.coalesce(F.col(m).between(0, 100), F.lit(False))
     return (
-        F.when(~F.coalesce(pid.rlike(r"^[0-9]{10}$"), F.lit(False)), "bad_product_id")
+        F.when(~F.coalesce(pid.rlike(r"^[0-9]{10}\z"), F.lit(False)), "bad_product_id")
         .when(~F.coalesce(F.col("style_id") == F.left(pid, F.lit(7)), F.lit(False)), "bad_style_id")
         .when(~F.coalesce(F.col("color_id") == F.right(pid, F.lit(3)), F.lit(False)), "bad_color_id")
         .when(S.run_time(RUN).isNull(), "bad_time")

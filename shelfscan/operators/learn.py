@@ -2,15 +2,19 @@
 
 Features come from the typed history: fit and colour (one-hot), the words of the
 product name (hashed term counts), the four tracked material percentages and the
-model height. Training and scoring run as distributed MLlib stages.
+model height. Training and scoring run as distributed MLlib stages. With nothing to
+learn from, every result is empty.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.fpm import FPGrowth
 from pyspark.ml.feature import HashingTF, IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
@@ -21,6 +25,10 @@ from shelfscan.operators.history import latest_products
 
 RUN = "scrapy_time"
 MATERIALS = schemas.MATERIALS
+PRICE_ERRORS = "scrapy_time timestamp_ntz, rows bigint, rmse double, mae double, baseline_rmse double"
+PREDICTED_FITS = "product_id string, scrapy_time timestamp_ntz, product_name string, predicted_fit string, confidence double"
+BUNDLES = "colors array<string>, styles bigint, share double"
+BLENDS = f"cluster int, products bigint, {', '.join(f'avg_{m} double' for m in MATERIALS)}, blend string"
 
 
 def _features(df: DataFrame) -> DataFrame:
@@ -49,6 +57,8 @@ def price_model(history: DataFrame, test_share: float = 0.25, seed: int = 7) ->
     rows = _features(history.where(F.col("product_price").isNotNull()).distinct())
     rows = rows.join(_later_runs(rows, test_share), [RUN])
     train, test = rows.where(~F.col("is_test")), rows.where(F.col("is_test"))
+    if train.isEmpty():
+        return history.sparkSession.createDataFrame([], PRICE_ERRORS)
     stages = [
         StringIndexer(inputCols=["fit", "color"], outputCols=["fit_i", "color_i"], handleInvalid="keep"),
         OneHotEncoder(inputCols=["fit_i", "color_i"], outputCols=["fit_v", "color_v"], handleInvalid="keep"),
@@ -87,6 +97,8 @@ def fit_imputation(history: DataFrame, seed: int = 7) -> DataFrame:
     rows = _features(history.distinct())
     known = rows.where(F.col("fit").isNotNull())
     missing = rows.where(F.col("fit").isNull())
+    if known.isEmpty():
+        return history.sparkSession.createDataFrame([], PREDICTED_FITS)
     model, labels = fit_classifier(known, seed)
     scored = model.transform(missing)
     to_label = IndexToString(inputCol="prediction", outputCol="predicted_fit", labels=labels)
@@ -98,6 +110,8 @@ def fit_imputation(history: DataFrame, seed: int = 7) -> DataFrame:
 def material_clusters(history: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
     """Cluster the current products by material composition; one row per cluster with its typical blend."""
     latest = _features(latest_products(history))
+    if latest.isEmpty():
+        return history.sparkSession.createDataFrame([], BLENDS)
     cols = [f"{m}_pct" for m in MATERIALS]
     assembled = VectorAssembler(inputCols=cols, outputCol="features").transform(latest)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(assembled)
@@ -113,3 +127,20 @@ def material_clusters(history: DataFrame, k: int = 6, seed: int = 7) -> DataFram
         F.col("cluster").cast("int"), "products", *[f"avg_{m}" for m in MATERIALS],
         F.coalesce(F.nullif(F.array_join(F.array_compact(F.array(*parts)), " + "), F.lit("")), F.lit("none"))
         .alias("blend"))
+
+
+def colour_bundles(history: DataFrame, least_share: float = 0.01, least_styles: int = 2) -> DataFrame:
+    """Sets of two or more colours that enough styles offer together, found by FP-growth.
+
+    ``share`` is that of all styles with a colour. FP-growth deals the styles out by
+    colour, so no task counts all sets.
+    """
+    offered = history.where("style_id is not null and color is not null").groupBy("style_id").agg(F.collect_set("color").alias("items"))
+    styles = offered.count()
+    if not styles:
+        return history.sparkSession.createDataFrame([], BUNDLES)
+    # Half a style less than the bound keeps rounding from moving it.
+    least = max(least_styles, math.ceil(styles * least_share - 1e-9)) - 0.5
+    sets = FPGrowth(itemsCol="items", minSupport=min(least / styles, 1.0)).fit(offered).freqItemsets
+    return sets.where((F.size("items") > 1) & (F.col("freq") >= least_styles)).select(
+        F.array_sort("items").alias("colors"), F.col("freq").alias("styles"), (F.col("freq") / styles).alias("share"))

@@ -170,3 +170,36 @@ def manifest_entries(manifest: DataFrame) -> DataFrame:
         F.min("finished_at").alias("first_finished"),
         F.max("finished_at").alias("last_finished"),
     )
+
+
+def price_at_capture(parsed: DataFrame, profile: SiteProfile = DEFAULT) -> DataFrame:
+    """Each listing card beside the latest price that its product's own page showed in that run or an earlier one.
+
+    Pages and cards are first reduced to one row per product and run. So looking back is
+    a window over the run calendar, and the cards of a best-selling product are only
+    joined to its result, a join that Spark can split.
+    """
+    cards = listing_products(parsed, profile).where("product_id is not null")
+    fields = product_page_fields(parsed, profile).withColumn("product_id", S.url_article_code("url", profile))
+    shown = fields.where("price is not null and product_id is not null").groupBy("product_id", RUN).agg(F.min("price").alias("price"))
+    wanted = cards.select("product_id", RUN).distinct().withColumn("price", F.lit(None).cast("double"))
+    runs = shown.unionByName(wanted).groupBy("product_id", RUN).agg(F.min("price").alias("price"))
+    so_far = Window.partitionBy("product_id").orderBy(RUN).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    page = F.when(F.col("price").isNotNull(), F.struct(F.col(RUN).alias("page_time"), F.col("price").alias("page_price")))
+    latest = runs.select("product_id", RUN, F.last(page, ignorenulls=True).over(so_far).alias("page"))
+    return cards.join(latest, ["product_id", RUN], "left").select(
+        RUN, "url", "position", "product_id", F.when(F.col("aligned"), S.parse_price("product_price")).alias("listing_price"),
+        "page.page_time", "page.page_price")
+
+
+def catalog_with_categories(clean: DataFrame, raw: DataFrame, parsed: DataFrame, profile: SiteProfile = DEFAULT) -> DataFrame:
+    """Clean rows with the listing categories of the products that led to them in their run.
+
+    ``raw`` are the lines that ``clean`` was made from, with the listed product of each.
+    """
+    listed = listing_products(parsed, profile).where("product_id is not null and product_cat is not null")
+    listed = listed.select(RUN, F.col("product_id").alias("seed_id"), "product_cat").distinct()
+    reached = raw.select(RUN, "seed_id", "product_id").distinct().join(listed, [RUN, "seed_id"])
+    categories = reached.groupBy(RUN, "product_id").agg(F.array_sort(F.collect_set("product_cat")).alias("categories"))
+    return clean.join(categories, [RUN, "product_id"], "left").select(
+        *clean.columns, F.coalesce("categories", F.array().cast("array<string>")).alias("categories"))

@@ -47,15 +47,12 @@ def top_colors(history: DataFrame, k: int = 10) -> DataFrame:
 
 
 def material_profile(history: DataFrame) -> DataFrame:
-    """Per tracked material over the current catalogue: products containing it, average share."""
-    latest = latest_products(history)
-    stacked = latest.select("product_id", *[F.coalesce(F.col(m), F.lit(0)).alias(m) for m in MATERIALS]).unpivot(
-        "product_id", MATERIALS, "material", "value")
-    return stacked.groupBy("material").agg(
-        F.count_if(F.col("value") > 0).alias("products_with"),
-        F.avg(F.col("value").cast("double")).alias("avg_percent"),
-        F.count(F.lit(1)).alias("products"),
-    )
+    """Per tracked material over the current catalogue: products containing it, average share. Four rows, also for no products."""
+    share = {m: F.coalesce(F.col(m), F.lit(0)) for m in MATERIALS}
+    totals = latest_products(history).agg(*[F.struct(
+        F.lit(m).alias("material"), F.count_if(value > 0).alias("products_with"), F.avg(value.cast("double")).alias("avg_percent"),
+        F.count(F.lit(1)).alias("products")).alias(m) for m, value in share.items()])
+    return totals.select(F.inline(F.array(*MATERIALS)))
 
 
 def price_range(history: DataFrame) -> DataFrame:

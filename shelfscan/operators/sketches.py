@@ -44,3 +44,27 @@ def heavy_hitter_colors(raw: DataFrame, share: float = 0.01) -> DataFrame:
     total = counts.agg(F.sum("rows")).scalar()
     return counts.where(F.col("rows") >= total * F.lit(share)).select(
         "color", F.col("rows").cast("double").alias("rows"))
+
+
+# --- stored summaries of runs ------------------------------------------------------
+
+#: Sketches of 2^14 registers: at most some 16 kB a run, with a standard error of 0.8%.
+SKETCH_BITS = 14
+RUN_SKETCHES = "run_id bigint, month date, products binary"
+
+
+def run_sketches(history: DataFrame) -> DataFrame:
+    """One summary per run: its month and a sketch of its distinct products, of bounded size."""
+    runs = history.where(F.col(RUN).isNotNull()).groupBy(S.run_id(RUN).alias("run_id"))
+    return runs.agg(F.min(F.trunc(RUN, "month")).alias("month"), F.hll_sketch_agg("product_id", SKETCH_BITS).alias("products"))
+
+
+def products_by_period(summaries: DataFrame) -> DataFrame:
+    """Distinct products of every period of whole months that begins and ends with a run, from stored summaries alone."""
+    months = [r.month for r in summaries.select("month").distinct().collect()]  # values of the run calendar
+    every = F.array(*map(F.lit, months)).cast("array<date>")
+    covering = (summaries.withColumn("from_month", F.explode(F.filter(every, lambda m: m <= F.col("month"))))
+                .withColumn("to_month", F.explode(F.filter(every, lambda m: m >= F.col("month")))))
+    periods = covering.groupBy("from_month", "to_month").agg(
+        F.count(F.lit(1)).alias("runs"), F.hll_union_agg("products").alias("all"), F.min("month").alias("first"), F.max("month").alias("last"))
+    return periods.select("from_month", "to_month", "runs", F.hll_sketch_estimate("all").cast("double").alias("products"))

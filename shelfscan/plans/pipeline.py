@@ -48,7 +48,12 @@ def catalog_snapshot(captures: DataFrame, profile: SiteProfile = DEFAULT,
 
     ``listings`` (scrapy_time, url) limits the seeds to chosen listing pages.
     """
-    parsed = X.parsed_captures(captures, profile, staged=staged)
+    return snapshot_of_pages(X.parsed_captures(captures, profile, staged=staged), profile, listings, staged)
+
+
+def snapshot_of_pages(parsed: DataFrame, profile: SiteProfile = DEFAULT,
+                      listings: DataFrame | None = None, staged: bool = True) -> Snapshot:
+    """The catalogue job over pages that are parsed already."""
     raw = V.collect_variants(parsed, profile, listings)
     if staged:
         raw = stage(raw, "raw-lines")
@@ -128,6 +133,17 @@ def history_migration(stored: DataFrame, history_path: str) -> DataFrame:
     return store.history_scan(spark, history_path)
 
 
+def raw_archive(raw: DataFrame, lines: DataFrame, path: str) -> DataFrame:
+    """Unite saved raw exports and raw lines collected from pages in one table, every row kept; returns it as read back.
+
+    Columns match by name; one that a source lacks (the exports have no ``seed_id``) is null there.
+    """
+    parts = [rows.withColumn(RUN, S.run_time(RUN) if rows.schema[RUN].dataType == schemas.S else F.col(RUN))
+             .withColumn("source", F.lit(source)) for source, rows in (("raw", raw), ("pages", lines))]
+    parts[0].unionByName(parts[1], allowMissingColumns=True).select(*schemas.RAW_ARCHIVE.names).write.parquet(path)
+    return raw.sparkSession.read.schema(schemas.RAW_ARCHIVE).parquet(path)
+
+
 def history_rebuild(stored: DataFrame, raw: DataFrame, captures: DataFrame, out_dir: str,
                     profile: SiteProfile = DEFAULT) -> DataFrame:
     """One history from the stored database, the cleaned raw exports and the captured pages."""

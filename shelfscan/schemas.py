@@ -26,6 +26,10 @@ RAW_COLUMNS = [
 ]
 RAW = T.StructType([T.StructField(c, S) for c in RAW_COLUMNS])
 
+# Raw lines of all sources together: exported earlier, or collected from pages.
+RAW_ARCHIVE = T.StructType([T.StructField(c, S) for c in ["source", "seed_id", *RAW_COLUMNS[:-1]]]
+                           + [T.StructField("scrapy_time", T.TimestampNTZType())])
+
 HISTORY_COLUMNS = [
     "product_id", "style_id", "color_id", "product_name", "color", "fit",
     "product_price", "size_number", "size_model", "cotton", "polyester",

@@ -60,7 +60,10 @@ def test_run_filter_of_the_manifest_jobs_reaches_the_scan(spark, tables_tiny):
     from shelfscan.streaming.manifest import captures_of_runs
     runs = spark.createDataFrame([(datetime(2026, 7, 6, 9, 53),)], "scrapy_time timestamp_ntz")
     picked = captures_of_runs(tables.page_captures(spark, tables_tiny), runs)
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
     plan = picked._jdf.queryExecution().executedPlan().toString()
-    assert "StringStartsWith(scrapy_time,2026-07-06 09:53)" in plan
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "GreaterThanOrEqual(scrapy_time,2026-07-06 09:53)" in plan
+    assert "LessThanOrEqual(scrapy_time,2026-07-06 09:53~)" in plan
     stamps = {r.scrapy_time[:16] for r in picked.select("scrapy_time").collect()}
     assert stamps <= {"2026-07-06 09:53"}

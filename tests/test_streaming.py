@@ -194,3 +194,77 @@ def test_manifest_completeness_counts_missing_pages(spark, tables_tiny, scratch,
         missing = {s for s in seeds if (key[0], brute.product_url(s)) not in pages}
         assert row.seed_pages_missing == len(missing)
     assert len(got) == len({(brute.run_of(m.scrapy_time), m.listing_url) for m in runs})
+
+
+def test_late_pages_put_loaded_runs_right(spark, tables_tiny, scratch):
+    """Pages before and after their announcements, in several batches with restarts, give the history of the whole batch."""
+    from shelfscan.streaming import reload as SR
+    folder = os.path.join(scratch, "in")
+    pages = split_table(f"{tables_tiny}/page_captures.parquet", "page_captures", folder, 4)
+    runs = split_table(f"{tables_tiny}/crawl_runs.parquet", "crawl_runs", folder, 3, reverse=False)
+    state, checkpoint = f"{scratch}/state", f"{scratch}/checkpoint"
+
+    def read_on():
+        SR.reload_history(ST.stream_table(spark, folder, "crawl_runs", schemas.CRAWL_RUNS, 1),
+                          ST.stream_table(spark, folder, "page_captures", schemas.PAGE_CAPTURES, 1), state, checkpoint)
+
+    release([pages[0], runs[0]])
+    read_on()
+    release([pages[1], pages[2], runs[1]])
+    read_on()
+    release([pages[3], runs[2]])
+    read_on()
+    batch = f"{scratch}/batch"
+    manifest = ST.stream_table(spark, tables_tiny, "crawl_runs", schemas.CRAWL_RUNS)
+    SM.incremental_snapshots(manifest, tables.page_captures(spark, tables_tiny), batch, f"{scratch}/batch-checkpoint", keep_trend=False)
+    want = Counter(map(tuple, SM.stored_history(spark, batch).collect()))
+    assert Counter(map(tuple, SM.stored_history(spark, state).collect())) == want and want
+    rejects = SR.stored_rejects(spark, batch).collect()
+    assert Counter(map(tuple, SR.stored_rejects(spark, state).collect())) == Counter(map(tuple, rejects))
+
+
+def test_overdue_crawls_alert_once_and_are_withdrawn(spark, tables_tiny, scratch):
+    from datetime import datetime, timedelta
+    from statistics import median
+
+    from shelfscan.streaming import schedule as SS
+    folder, state = os.path.join(scratch, "in"), f"{scratch}/state"
+    paths = split_table(f"{tables_tiny}/crawl_runs.parquet", "crawl_runs", folder, 4)
+
+    def start(stream, state, checkpoint):
+        SS.overdue_stream(stream, state, checkpoint)
+
+    run_twice_with_restart(spark, start, "crawl_runs", schemas.CRAWL_RUNS, paths, folder, state, f"{scratch}/checkpoint")
+    runs = {}
+    for r in tables.crawl_runs(spark, tables_tiny).collect():
+        runs.setdefault(r.listing_url, set()).add(datetime.fromisoformat(r.scrapy_time[:16]))
+    latest, expected = max(t for times in runs.values() for t in times), set()
+    for url, times in runs.items():
+        times = sorted(times)
+        gaps = [b - a for a, b in zip(times, times[1:])]
+        for k in range(1, len(times)):
+            due = times[k] + 1.5 * timedelta(seconds=median(g.total_seconds() for g in gaps[max(k - 3, 0):k]))
+            after = times[k + 1] if k + 1 < len(times) else None
+            if (after or latest) > due:
+                expected.add((url, times[k], due, after))
+    assert {tuple(r) for r in SS.stored_overdue(spark, state).collect()} == expected and expected
+    changes = {}
+    for r in sorted(SS.alert_log(spark, state).collect(), key=lambda r: r.batch):
+        assert changes.get((r.listing_url, r.last_run), False) != r.raised  # never the same twice in a row
+        changes[r.listing_url, r.last_run] = r.raised
+    assert {key for key, raised in changes.items() if raised} == {e[:2] for e in expected}
+
+
+def test_a_late_announcement_withdraws_its_alert(spark, scratch):
+    from shelfscan.streaming import schedule as SS
+    weeks = {"a": ["05", "12", "19"], "b": ["05", "12", "19", "26", "31"]}  # days of January, made up for the test
+
+    def announce(rows):
+        spark.createDataFrame([(k, f"2026-01-{day} 09:00", url, None) for k, (url, day) in enumerate(rows)], schemas.CRAWL_RUNS).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        SS.overdue_stream(spark.readStream.schema(schemas.CRAWL_RUNS).parquet(f"{scratch}/in"), f"{scratch}/state", f"{scratch}/checkpoint")
+        return [(r.listing_url, r.last_run.day) for r in SS.stored_overdue(spark, f"{scratch}/state").collect()]
+
+    assert announce([(url, day) for url, days in weeks.items() for day in days]) == [("a", 19)]
+    assert announce([("a", "26")]) == []
+    log = SS.alert_log(spark, f"{scratch}/state").orderBy("batch").collect()
+    assert [(r.listing_url, r.last_run.day, r.raised) for r in log] == [("a", 19, True), ("a", 19, False)]
