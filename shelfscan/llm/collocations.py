@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscan.llm.words import BITMAP_BITS, map_slices, mixed, string_hashes, words_of
+from shelfscan.llm.words import BITMAP_BITS, LARGE_ROWS, map_slices, mixed, string_hashes, words_of
 from shelfscan.session import stage
 
 LONGEST = 5
@@ -28,8 +28,6 @@ FILTERED = (1, 2, 3)
 BREAKS = "[.,;:!?\n\x0b\x0c\r]"
 #: Bytes of text in a shard.
 SHARD = 8 << 20
-#: Shards are stored in small row groups, as one shard is one large row.
-STORAGE = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 INDEX = "langs array<string>, words array<string>, lang_of_word binary, rows binary"
 
 
@@ -223,7 +221,7 @@ def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
 
     The phrase of no words is there for every language and counts all its words.
     """
-    index = stage(build_index(docs), "phrase-index", **STORAGE)
+    index = stage(build_index(docs), "phrase-index", compression="zstd", **LARGE_ROWS)
     marks: dict[int, np.ndarray] = {}
     for length in FILTERED:
         marks[length] = worth_counting(index, length, least, marks)

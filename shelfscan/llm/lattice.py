@@ -21,22 +21,26 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import sentencepiece
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscan.llm.words import map_slices, mixed, words_of
+from shelfscan.llm.words import LARGE_ROWS, map_slices, mixed, words_of
 from shelfscan.session import stage
 
 ROUNDS = 3
 #: Text per block: in a larger one, more words repeat, so fewer travel; a worker holds one block at a time.
-BLOCK_BYTES = 10 << 20
+BLOCK_BYTES = 8 << 20
+#: The most frequent words go to every worker with their counts and prices, some 3 MB. Only other words are joined.
+FREQUENT = 1 << 17
 _MARK, _SMOOTH, _CHARACTERS = "▁", 0.1, 2.0**-20
 _BITS = np.uint64(44)
 
 
 def read_vocabulary(path: str | None = None) -> list[str]:
     """The pieces of a SentencePiece model that can stand in lower-case words, most frequent first."""
+    import sentencepiece  # only needed where no pieces are given
+
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     normal = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
@@ -168,7 +172,7 @@ def _blocks(docs: DataFrame) -> DataFrame:
     kind = docs.schema["id"].dataType.simpleString()
     rows = map_slices(docs, block, f"ids array<{kind}>, learn array<boolean>, sizes array<long>, codes array<int>, "
                                    "words array<string>, counts array<long>", size=BLOCK_BYTES)
-    return stage(rows.withColumn("block", F.monotonically_increasing_id()), "text-blocks")
+    return stage(rows.withColumn("block", F.monotonically_increasing_id()), "text-blocks", **LARGE_ROWS)
 
 
 def _learn(counts: DataFrame, pieces: list[str], rounds: int) -> Lattice:
@@ -222,16 +226,21 @@ def score_documents(docs: DataFrame, learn_from: Column, doc_id: str = "doc_id",
             price = np.logaddexp(cut, np.log(count / (tokens + 2))) / np.log(10)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(price, pa.float32())], ["word", "count", "price"])
 
-    priced = counts.mapInArrow(price, "word string, count long, price float")
-    lists = (blocks.select("block", F.posexplode("words").alias("at", "word")).join(priced, ["word"])
+    priced = stage(counts.mapInArrow(price, "word string, count long, price float"), "word-prices")
+    usual = stage(priced.orderBy(F.desc("count"), "word").limit(FREQUENT), "frequent-words")
+    common, common_count, common_price = (pa.concat_arrays(c.chunks) if c.num_chunks else pa.array([], c.type) for c in usual.toArrow().columns)
+    lists = (blocks.select("block", F.posexplode("words").alias("at", "word")).join(usual.select("word"), ["word"], "left_anti").join(priced, ["word"])
              .groupBy("block").agg(F.collect_list(F.struct("at", "count", "price")).alias("known")))
     whole = np.log10(tokens + 0.5 * (kinds + 1))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
-            ids, learn, sizes, codes, known = (row.column(k).flatten() for k in range(5))
-            at, count, price = (known.field(k).to_numpy(zero_copy_only=False) for k in range(3))
-            table = np.zeros((3, at.max(initial=-1) + 1))
+            ids, learn, sizes, codes, words, known = (row.column(k).flatten() for k in range(6))
+            place = pc.index_in(words, common)
+            usual = place.drop_null()
+            at = np.r_[np.flatnonzero(place.is_valid()), known.field(0).to_numpy(zero_copy_only=False)]
+            count, price = (np.r_[c.take(usual), known.field(k).to_numpy(zero_copy_only=False)] for k, c in ((1, common_count), (2, common_price)))
+            table = np.zeros((3, len(words)))
             table[:, at] = np.log10(count + 0.5) - whole, price, count > 0
             sizes, codes = sizes.to_numpy(), codes.to_numpy()
             text = np.repeat(np.arange(len(sizes)), sizes)
@@ -243,7 +252,7 @@ def score_documents(docs: DataFrame, learn_from: Column, doc_id: str = "doc_id",
             pa.default_memory_pool().release_unused()
 
     kind = plain.schema["id"].dataType.simpleString()
-    scored = (blocks.select("block", "ids", "learn", "sizes", "codes").join(lists, ["block"], "left")
-              .select("ids", "learn", "sizes", "codes", F.coalesce("known", F.expr("cast(array() as array<struct<at:int,count:bigint,price:float>>)")).alias("known"))
+    scored = (blocks.select("block", "ids", "learn", "sizes", "codes", "words").join(lists, ["block"], "left")
+              .select("ids", "learn", "sizes", "codes", "words", F.coalesce("known", F.expr("cast(array() as array<struct<at:int,count:bigint,price:float>>)")).alias("known"))
               .mapInArrow(add_up, f"id {kind}, learned boolean, n_tokens long, n_known long, base_score double, score double"))
     return scored.select(F.col("id").alias(doc_id), "learned", "n_tokens", "n_known", F.lit(int(tokens)).cast("long").alias("train_tokens"), "base_score", "score")
