@@ -1,18 +1,21 @@
 """Personal data and the words that give it away.
 
 Four kinds of values are protected: e-mail addresses, IPv4 addresses, card numbers
-and telephone numbers. Removing them is not enough when a word beside them tells
-whose they were. Following the information-theoretic view of sanitisation
-(Sanchez and Batet, 2016), a word discloses a value as far as seeing the word
-lowers the surprise of seeing the value: their pointwise mutual information over
-the information of the value itself, both estimated over all documents. Words
-above a threshold are protected too.
+and telephone numbers. Removing them is not enough when another word of the text tells what
+stood there. Following the information-theoretic view of sanitisation (Sanchez and
+Batet, 2016), a word discloses an entity as far as seeing the word lowers the surprise
+of seeing the entity: their pointwise mutual information over the information of the
+entity itself, both estimated over all documents. Words above a threshold are
+protected too. Most values occur only once, so they are also pooled: an address counts
+for its mail domain, and every value for its kind.
 
 Everything runs in Spark's own expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +32,9 @@ PATTERNS = {
 _NEEDS = {"email": "@", "ip": ".", "phone": "+"}
 TERM = "term"
 KINDS = [*PATTERNS, TERM]
-#: A word discloses a value from this share of the value's information on, seen beside it in so many different contexts.
-DISCLOSURE, CONTEXTS = 0.8, 3
-CONTEXT_CHARACTERS = 80
+#: A word discloses an entity from this share of the entity's information on. So many different texts must hold both, as a
+#: rare word meets an entity a few times by chance.
+DISCLOSURE, TEXTS = 0.6, 10
 _WORD = r"\p{L}[\p{L}\p{N}]{2,}+"
 
 
@@ -49,15 +52,13 @@ def _valid(kind: str, value: Column) -> Column:
 def _positions(text: Column, pattern: Column, found: Column, kind: str) -> Column:
     """The matches as spans, from the lengths of what stands between them.
 
-    ``around`` has the characters before and after a match. Positions are summed
-    within chunks of matches, so that thousands of matches in a text stay cheap.
+    Positions are summed within chunks of matches, so that thousands of matches in a
+    text stay cheap.
     """
     between = F.split(text, pattern, -1)
     n = F.size(found)
-    near = F.lit(CONTEXT_CHARACTERS)
-    pairs = F.transform(F.arrays_zip(F.slice(between, 1, n).alias("gap"), found.alias("value"), F.slice(between, 2, n).alias("next")),
-                        lambda p: F.struct(F.length(p["gap"]).alias("gap"), F.length(p["value"]).alias("length"), p["value"].alias("value"),
-                                           F.concat(F.right(p["gap"], near), F.lit(" \n "), F.left(p["next"], near)).alias("around")))
+    pairs = F.transform(F.arrays_zip(F.slice(between, 1, n).alias("gap"), found.alias("value")),
+                        lambda p: F.struct(F.length(p["gap"]).alias("gap"), F.length(p["value"]).alias("length"), p["value"].alias("value")))
     chunks = F.transform(F.sequence(F.lit(0), F.floor((n - 1) / _CHUNK).cast("int")), lambda i: F.slice(pairs, i * _CHUNK + 1, _CHUNK))
     lengths = F.transform(chunks, lambda chunk: F.aggregate(chunk, F.lit(0), lambda total, p: total + p["gap"] + p["length"]))
     offsets = F.aggregate(lengths, F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<int>)").alias("list")),
@@ -66,7 +67,7 @@ def _positions(text: Column, pattern: Column, found: Column, kind: str) -> Colum
 
     def step(state: Column, p: Column) -> Column:
         begin = state["at"] + p["gap"]
-        span = F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), (begin + p["length"]).alias("end"), p["value"], p["around"])
+        span = F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), (begin + p["length"]).alias("end"), p["value"])
         return F.struct((begin + p["length"]).alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
     return F.flatten(F.zip_with(chunks, offsets, lambda chunk, at: F.aggregate(
@@ -74,7 +75,7 @@ def _positions(text: Column, pattern: Column, found: Column, kind: str) -> Colum
 
 
 _CHUNK = 128
-_NONE = "cast(array() as array<struct<start:int,rank:int,end:int,value:string,around:string>>)"
+_NONE = "cast(array() as array<struct<start:int,rank:int,end:int,value:string>>)"
 
 
 def _valid_spans(text: Column, kind: str, pattern: str) -> Column:
@@ -94,49 +95,57 @@ def protected_values(docs: DataFrame) -> DataFrame:
     return found.withColumn("spans", F.array_sort(F.concat(*spans))).drop(*(f"_{kind}" for kind in PATTERNS))
 
 
-def disclosing_terms(docs: DataFrame, valued: DataFrame, disclosure: float = DISCLOSURE, contexts: int = CONTEXTS) -> DataFrame:
-    """(id, terms): the words of a document that disclose one of its protected values.
+def _words(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0)))
+
+
+def _entities(spans: Column) -> Column:
+    """What the protected values of a text stand for: the values themselves, mail domains and kinds."""
+    kinds = F.transform(spans, lambda s: F.element_at(F.array(*map(F.lit, KINDS)), s["rank"] + 1))
+    values = F.transform(spans, lambda s: F.lower(s["value"]))
+    domains = F.transform(F.filter(values, lambda v: v.contains("@")), lambda v: F.concat(F.lit("@"), F.substring_index(v, "@", -1)))
+    return F.array_distinct(F.concat(values, domains, kinds))
+
+
+def disclosing_terms(docs: DataFrame, valued: DataFrame, disclosure: float = DISCLOSURE, texts: int = TEXTS) -> DataFrame:
+    """(id, terms): the words of a document that disclose one of its entities.
 
-    ``valued`` has ``id`` and ``near``: a row (value, context, words) per protected
-    value, as ``_context`` makes it. Copies of a document have the same contexts
-    and so give no evidence of their own.
+    ``docs`` has ``text``; ``valued`` has a row (id, copy, entities, words) per document
+    with protected values. Equal texts (``copy``) count once as evidence for a word.
     """
-    seen = valued.select("id", F.explode("near").alias("near")).select("id", "near.*")
-    pairs = seen.select("id", "value", "context", F.explode("words").alias("term"))
-    strong = stage(pairs.groupBy("value", "term").agg(F.count_distinct("context").alias("contexts"), F.count_distinct("id").alias("both"))
-                   .where(F.col("contexts") >= contexts), "repeated-terms")
+    first = valued.groupBy("copy").agg(F.min("id").alias("id")).select("id")
+    once = valued.join(first, ["id"], "left_semi")
+    pairs = once.select(F.explode("entities").alias("entity"), "words").select("entity", F.explode("words").alias("term"))
+    strong = stage(pairs.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= texts), "repeated-terms")
     wanted = strong.select("term").distinct()
-    words = docs.select("id", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0))).alias("term"))
-    with_term = words.join(wanted, ["term"], "left_semi").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
-    with_value = seen.select("id", "value").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("with_value"))
+    with_term = (docs.select(F.explode(_words(F.col("text"))).alias("term")).join(wanted, ["term"], "left_semi")
+                 .groupBy("term").agg(F.count(F.lit(1)).alias("with_term")))
+    with_entity = once.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity"))
     total = F.lit(float(docs.count()))
-    told = F.log(F.col("both") * total / (F.col("with_term") * F.col("with_value")))
-    telling = (strong.join(with_term, ["term"]).join(with_value, ["value"])
-               .where((total > F.col("with_value")) & (told >= disclosure * F.log(total / F.col("with_value")))))
-    return (seen.select("id", "value").distinct().join(telling.select("value", "term"), ["value"])
+    told = F.log(F.col("both") * total / (F.col("with_term") * F.col("with_entity")))
+    telling = stage(strong.join(with_term, ["term"]).join(with_entity, ["entity"])
+                    .where((total > F.col("with_entity")) & (told >= disclosure * F.log(total / F.col("with_entity"))))
+                    .select("entity", "term"), "telling-terms")
+    own = valued.select("id", F.explode("entities").alias("entity"), "words").join(telling.select("entity").distinct(), ["entity"], "left_semi")
+    return (own.select("id", "entity", F.explode("words").alias("term")).join(telling, ["entity", "term"])
             .groupBy("id").agg(F.array_sort(F.collect_set("term")).alias("terms")))
 
 
-def _context(span: Column) -> Column:
-    """A span's value, a hash of the text around it and the different whole words of that text."""
-    cut = F.regexp_replace(span["around"], r"^[^\s]+|[^\s]+$", "")
-    return F.struct(span["value"].alias("value"), F.xxhash64(cut).alias("context"),
-                    F.array_distinct(F.regexp_extract_all(F.lower(cut), F.lit(_WORD), F.lit(0))).alias("words"))
-
-
 def find_disclosures(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: ``doc_id`` and ``spans``, an array of (start, rank, end, value, around) by start and kind.
+    """Per document: ``doc_id`` and ``spans``, an array of (start, rank, end, value) by start and kind.
 
     Positions count characters, ``end`` is exclusive and ``rank`` indexes ``KINDS``.
     Null and empty texts have no spans. Repeated rows stay repeated; rows without
     an id keep their protected values but have no disclosing words.
     """
     plain = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    every = protected_values(plain)
+    # Disclosing words are looked for outside the protected values, which are blanked for that.
+    blank = _replaced(F.col("text"), F.col("spans"), lambda rank, length, free: F.repeat(F.lit(" "), length))
     has = F.size("spans") > 0
-    every = stage(every.select("id", "spans", F.when(has, F.col("text")).alias("text"),
-                               F.when(has, F.transform("spans", _context)).alias("near")), "protected-values")
-    terms = disclosing_terms(plain, every.where("near is not null and id is not null").select("id", "near"))
+    every = protected_values(plain).select("id", "spans", F.when(has, F.xxhash64("text")).alias("copy"), F.when(has, blank).alias("text"))
+    every = stage(every, "protected-values")
+    terms = disclosing_terms(plain, every.where("text is not null and id is not null").select("id", "copy", _entities(F.col("spans")).alias("entities"),
+                                                                                             _words(F.col("text")).alias("words")))
     pattern = F.concat(F.lit(r"(?i)(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
     every = every.join(terms, ["id"], "left").withColumn("pattern", pattern)
     found = every.withColumn("found", F.when(F.col("terms").isNotNull(), F.regexp_extract_all("text", F.col("pattern"), F.lit(0))))
@@ -144,14 +153,23 @@ def find_disclosures(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     return found.select(F.col("id").alias(doc_id), F.array_sort(F.concat("spans", more)).alias("spans"))
 
 
-def sanitised(text: Column, spans: Column) -> Column:
-    """The text with each span generalised to its kind in brackets; overlapping spans give one."""
-    names = F.array(*(F.lit(f"[{kind}]") for kind in KINDS))
+def _replaced(text: Column, spans: Column, new: Callable[[Column, Column, Column], Column]) -> Column:
+    """The text with something else for each span: ``new`` gets its rank, its length and whether it is free of earlier ones.
+
+    Of a span that overlaps earlier ones only what lies beyond them is replaced.
+    """
 
     def step(state: Column, span: Column) -> Column:
-        new = span["start"] >= state["at"]
-        kept = F.concat(state["out"], F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.element_at(names, span["rank"] + 1))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(new, kept).otherwise(state["out"]).alias("out"))
+        begin = F.greatest(span["start"], state["at"])
+        piece = new(span["rank"], F.greatest(span["end"] - begin, F.lit(0)), span["start"] >= state["at"])
+        out = F.concat(state["out"], F.substring(text, state["at"] + 1, begin - state["at"]), piece)
+        return F.struct(F.greatest(begin, span["end"]).alias("at"), out.alias("out"))
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     return F.aggregate(spans, start, step, lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text))))
+
+
+def sanitised(text: Column, spans: Column) -> Column:
+    """The text with each span generalised to its kind in brackets; overlapping spans give one."""
+    names = F.array(*(F.lit(f"[{kind}]") for kind in KINDS))
+    return _replaced(text, spans, lambda rank, length, free: F.when(free, F.element_at(names, rank + 1)).otherwise(F.lit("")))

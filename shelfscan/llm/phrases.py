@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from shelfscan.llm.words import columns_ddl, map_slices, mixed, span_hashes
 
 SIGNATURE = 128
-#: Shorter phrases are in nearly every text and say nothing about likeness; a text with none longer keeps them all.
+#: Short phrases are in nearly every text and say little about likeness. Each character more, up to so many, makes a phrase
+#: weigh eight times as much.
 TELLING = 4
 
 
@@ -58,7 +59,7 @@ def versions(texts: list[str]) -> list[list[int]]:
 
 
 def signatures(texts: list[str], ends: list[list[int]]) -> np.ndarray:
-    """One row per text: for each of ``SIGNATURE`` parts of the hash range the smallest phrase hash, in 16 bits.
+    """One row per text: for each of ``SIGNATURE`` parts of the hash range the smallest weighted phrase hash, in 16 bits.
 
     A part without a phrase borrows from the next one that has one; a text without phrases has zeros.
     """
@@ -69,14 +70,13 @@ def signatures(texts: list[str], ends: list[list[int]]) -> np.ndarray:
     begin = (np.cumsum(size) - size)[text]
     stop = np.fromiter(chain.from_iterable(ends), np.int64, len(text))
     start = np.where(np.r_[True, text[1:] != text[:-1]], 0, np.r_[0, stop[:-1]]) if len(text) else stop
-    telling = stop - start >= TELLING
-    telling |= (np.bincount(text, telling, n) == 0)[text]
-    text, start, stop = text[telling], (begin + start)[telling], (begin + stop)[telling]
+    lighter = (3 * np.minimum(stop - start - 1, TELLING - 1)).astype(np.uint64)
     points = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
-    hashes = span_hashes(points, start, stop)
+    hashes = span_hashes(points, begin + start, begin + stop)
+    place, hashes = (hashes >> np.uint64(57)).astype(np.int64), (hashes & np.uint64((1 << 57) - 1)) >> lighter
     none = np.iinfo(np.uint64).max
     smallest = np.full((n, SIGNATURE), none)
-    np.minimum.at(smallest, (text, (hashes >> np.uint64(57)).astype(np.int64)), hashes)
+    np.minimum.at(smallest, (text, place), hashes)
     for _ in range(SIGNATURE):
         empty = smallest == none
         if not empty.any(axis=None) or not (empty.any(1) & ~empty.all(1)).any():

@@ -61,3 +61,17 @@ def test_pipeline_stages(spark, scratch, request, rows):
         assert out.count() <= docs.count(), name
     kept = {r.doc_id for r in corpus_pipeline.distinct_documents(spark, docs, scratch).collect()}
     assert 7 not in kept and (not kept or {6, None} <= kept)
+
+
+def test_stages_tell_rows_apart(spark, scratch):
+    """Rows without an id, two texts with one id, and equal rows. Addresses and texts are made up for the test."""
+    item = "Who wrote the long poem about winter?"
+    rows = [(None, "Write to ann@mail.example today."), (1, "Write to bob@mail.example or to nobody."), (1, "A text of its own that names no one at all."),
+            (2, "Equal rows are one document here, and one stays."), (2, "Equal rows are one document here, and one stays."),
+            (None, f"A heading\n{item} Nobody knows.")]
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    spark.createDataFrame([(1, item)], ITEMS).write.parquet(f"{scratch}/benchmark.parquet")
+    for name, function in corpus_pipeline.STAGES[1:-1]:
+        docs = function(spark, docs, scratch)
+    assert sorted((r.doc_id or 0, r.text, r.n_chars) for r in docs.collect()) == sorted((i, t, len(t)) for i, t in [
+        (0, "Write to [email] today."), (1, "Write to [email] or to nobody."), (1, rows[2][1]), (2, rows[3][1])])

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from shelfscan.llm import chat, dartminhash, phrases
 from shelfscan.llm.dartminhash import near_duplicates, shingle_counts
-from shelfscan.llm.disclosure import find_disclosures, sanitised
+from shelfscan.llm.disclosure import DISCLOSURE, TEXTS, find_disclosures, sanitised
 from shelfscan.llm.lattice import Lattice, score_documents
 from shelfscan.llm.leakage import benchmark_leaks
 from shelfscan.llm.licences import find_licences
 from shelfscan.llm.mixing import mix_sources
+from shelfscan.llm.phrases import add_fingerprints, likeness
 from shelfscan.llm.queries import document_languages, document_quality
 
 
@@ -187,13 +188,59 @@ def test_personal_data_equals_plain_patterns(spark):
         assert [tuple(s)[:3] for s in row.spans] == want
 
 
-def test_a_name_that_discloses_an_address_goes_too(spark):
-    rows = [(i, f"{a} Zimmermann writes from zim@x.example about {b} things") for i, (a, b) in enumerate([("one", "red"), ("two", "blue"), ("six", "grey")])]
-    rows += [(100 + i, "nothing here about things writes from") for i in range(99)]
+def test_words_that_disclose_personal_data_go_too(spark):
+    """One name for one address, and one phrase for ever new ones, against a plain count. All of it is made up for the test."""
+    draw = random.Random(8)
+    rows = [(i, f"{text_of(draw, 6)} Zimmermann writes from zim@x.example about things") for i in range(12)]
+    rows += [(20 + i, f"{text_of(draw, 9)}, my mailbox: n{i}@host{i}.example or +1 555 000 00{i + 10} {text_of(draw, 5)}") for i in range(14)]
+    rows += [(100 + i, f"{text_of(draw, 30)} writes about things from here") for i in range(150)] + [(300, rows[0][1])]
+    words = lambda text: set(re.findall(r"[^\W\d_][^\W_]{2,}", text.lower()))
+    base = r"[a-z0-9]+@[a-z0-9.]+|\+[0-9 ]+[0-9]"
+    entities = {}
+    for i, text in rows:
+        found = re.findall(base, text)
+        entities[i] = {*found, *("phone" if v[0] == "+" else "email" for v in found), *("@" + v.split("@")[1] for v in found if "@" in v)}
+    once = dict((text, i) for i, text in reversed(rows)).values()
+    bare = {i: words(re.sub(base, " ", text)) for i, text in rows}
+    telling = set()
+    for entity in set().union(*entities.values()):
+        with_entity = sum(entity in entities[i] for i in once)
+        for term in set().union(*(bare[i] for i in once if entity in entities[i])):
+            both, with_term = sum(entity in entities[i] and term in bare[i] for i in once), sum(term in words(text) for _, text in rows)
+            if both >= TEXTS and math.log(both * len(rows) / with_term / with_entity) >= DISCLOSURE * math.log(len(rows) / with_entity):
+                telling.add((entity, term))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    clean = docs.join(find_disclosures(docs), "doc_id").select("doc_id", sanitised(F.col("text"), F.col("spans")).alias("text"))
+    for row in find_disclosures(docs).collect():
+        text = dict(rows)[row.doc_id]
+        own = {term for entity, term in telling if entity in entities[row.doc_id]} & bare[row.doc_id]
+        assert {text[s.start:s.end].lower() for s in row.spans if s.rank == 4} == own
+    assert {("zim@x.example", "zimmermann"), ("email", "mailbox"), ("phone", "mailbox")} <= telling
+    clean = docs.join(find_disclosures(docs), "doc_id").where("doc_id in (0, 100)").select("doc_id", sanitised(F.col("text"), F.col("spans")).alias("text"))
     texts = {r.doc_id: r.text for r in clean.collect()}
-    assert texts[0] == "one [term] writes from [email] about red things" and texts[100] == rows[3][1]
+    assert "[term] writes from [email] about things" in texts[0] and texts[100] == dict(rows)[100]
+
+
+def test_verbatim_items_of_any_kind(spark):
+    """Items inside longer texts with titles, short ones and rows of numbers, against a plain search. Made up for the test."""
+    draw = random.Random(4)
+    items = ["Who wrote Hamlet?", "12 + 30 = 42, 17 + 5 = 22, 9 + 9 = 18", "Paris", None, "One two three four",
+             "How many apples does The Old Farmer sell? The farmer has 12 apples. He gives Mary Jones 5 kg of them. How many does he keep?"]
+    docs = [f"The How And Why Of Farmers\n{text_of(draw, 40)} {item} {text_of(draw, 40)}" for item in items]
+    docs += ["Who, then, wrote Hamlet?", "Who wrote", "who wrote hamlet", "How many apples are there? The farmer has 12 of them."]
+    found = benchmark_leaks(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+                            spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    plain = lambda text: " ".join(w for w in (re.sub(r"^\W+|\W+$", "", w).lower() for w in text.split()) if w)
+    want = {(d, i) for d, text in enumerate(docs) for i, item in enumerate(items) if item and len(plain(item).split()) > 2 and f" {plain(item)} " in f" {plain(text)} "}
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == want and len(want) == 5
+
+
+def test_phrases_of_any_length_count(spark):
+    """A text in short phrases stays alike when a longer phrase comes in. Made up for the test."""
+    draw = random.Random(2)
+    text = "".join(chr(0x4E00 + draw.randrange(3000)) for _ in range(2500))
+    docs = spark.createDataFrame([(text, text[:1200] + text[:8] * 3 + text[1200:], text_of(draw, 500))], "a string, b string, c string")
+    marked = add_fingerprints(docs, {"a": "fa", "b": "fb", "c": "fc"}).select(likeness("fa", "fb"), likeness("fa", "fc")).first()
+    assert marked[0] > 0.85 and marked[1] < 0.1
 
 
 def test_licence_sentences_in_order(spark):
