@@ -3,12 +3,13 @@
 Each stage takes (spark, docs, folder) and returns a table; the next one reads it
 back from Parquet. All but the last return the columns of ``documents``. What is to
 be dropped or changed is staged first: its size is then known, and while it is small
-Spark broadcasts it instead of shuffling the texts.
+Spark broadcasts it instead of shuffling the texts. Rows are told apart by id and text,
+so documents without an id, or with the id of another one, are handled like all others.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscan.llm.dartminhash import near_duplicates
@@ -25,25 +26,37 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     return keep_good(docs, fit_quality(docs, table(spark, folder, "labels")), GOOD)
 
 
+def row_key() -> Column:
+    """What tells rows apart, also those without an id or with the id of another text. Equal texts with one id share it."""
+    return F.xxhash64("doc_id", "text")
+
+
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each class of near copies. Documents without an id are kept."""
-    dropped = stage(near_duplicates(docs).where("class_id <> doc_id").select("doc_id"), "dropped-copies")
-    return docs.join(dropped, ["doc_id"], "left_anti")
+    """Keep one document of each class of near copies: that with the smallest id. Of equal rows one stays."""
+    classes = near_duplicates(docs.select(row_key().alias("key"), "text"), "key").where("copies > 1 or links > 0")
+    members = stage(classes.groupBy("key", "class_id").agg(F.count(F.lit(1)).alias("rows")), "members")
+    ids = docs.select(row_key().alias("key"), F.col("doc_id").isNull().alias("missing"), "doc_id").join(members, ["key"])
+    first = ids.groupBy("class_id").agg(F.min(F.struct("missing", "doc_id", "key")).getField("key").alias("first"))
+    dropped = stage(members.join(first, ["class_id"]).where("key <> first").select("key"), "dropped-copies")
+    repeated = stage(members.where("rows > 1").select("key").join(dropped, ["key"], "left_anti"), "repeated-rows")
+    kept = docs.withColumn("key", row_key()).join(dropped, ["key"], "left_anti")
+    once = kept.join(repeated, ["key"], "left_semi").dropDuplicates(["key"])
+    return kept.join(repeated, ["key"], "left_anti").unionByName(once).select(*docs.columns)
 
 
 def unleaked_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a benchmark item. Documents without an id are kept."""
-    leaks = stage(benchmark_leaks(docs, table(spark, folder, "benchmark")).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, ["doc_id"], "left_anti")
+    """Drop documents that hold a benchmark item."""
+    leaks = benchmark_leaks(docs.select(row_key().alias("key"), "text"), table(spark, folder, "benchmark"), "key").select("key").distinct()
+    return docs.withColumn("key", row_key()).join(stage(leaks, "leaks"), ["key"], "left_anti").select(*docs.columns)
 
 
 def sanitised_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data, and words that disclose it, by their kind in brackets."""
-    found = (find_disclosures(docs).where("doc_id is not null and size(spans) > 0")
-             .select("doc_id", F.transform("spans", lambda s: F.struct(s["start"], s["rank"], s["end"])).alias("_spans"))
-             .dropDuplicates(["doc_id"]))
+    found = (find_disclosures(docs.select(row_key().alias("key"), "text"), "key").where("size(spans) > 0")
+             .select("key", F.transform("spans", lambda s: F.struct(s["start"], s["rank"], s["end"])).alias("_spans"))
+             .dropDuplicates(["key"]))
     text = F.when(F.col("_spans").isNotNull(), sanitised(F.col("text"), F.col("_spans"))).otherwise(F.col("text"))
-    clean = docs.join(stage(found, "spans"), ["doc_id"], "left").withColumn("text", text)
+    clean = docs.withColumn("key", row_key()).join(stage(found, "spans"), ["key"], "left").withColumn("text", text)
     changed = F.when(F.col("_spans").isNotNull(), F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return clean.withColumn("n_chars", changed).select(*docs.columns)
 
