@@ -115,12 +115,15 @@ def disclosing_terms(docs: DataFrame, valued: DataFrame, disclosure: float = DIS
     """
     first = valued.groupBy("copy").agg(F.min("id").alias("id")).select("id")
     once = valued.join(first, ["id"], "left_semi")
-    pairs = once.select(F.explode("entities").alias("entity"), "words").select("entity", F.explode("words").alias("term"))
+    # An entity in too few texts has no evidence for any word; most values are such.
+    with_entity = once.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity"))
+    with_entity = stage(with_entity.where(F.col("with_entity") >= texts), "repeated-entities")
+    pairs = (once.select(F.explode("entities").alias("entity"), "words").join(with_entity.select("entity"), ["entity"], "left_semi")
+             .select("entity", F.explode("words").alias("term")))
     strong = stage(pairs.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= texts), "repeated-terms")
     wanted = strong.select("term").distinct()
     with_term = (docs.select(F.explode(_words(F.col("text"))).alias("term")).join(wanted, ["term"], "left_semi")
                  .groupBy("term").agg(F.count(F.lit(1)).alias("with_term")))
-    with_entity = once.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity"))
     total = F.lit(float(docs.count()))
     told = F.log(F.col("both") * total / (F.col("with_term") * F.col("with_entity")))
     telling = stage(strong.join(with_term, ["term"]).join(with_entity, ["entity"])

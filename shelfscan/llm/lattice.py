@@ -30,9 +30,9 @@ from shelfscan.session import stage
 
 ROUNDS = 3
 #: Text per block: in a larger one, more words repeat, so fewer travel; a worker holds one block at a time.
-BLOCK_BYTES = 8 << 20
-#: The most frequent words go to every worker with their counts and prices, some 3 MB. Only other words are joined.
-FREQUENT = 1 << 17
+BLOCK_BYTES = 10 << 20
+#: The most frequent words go to every worker with their counts and prices, some 6 MB. Only other words are joined.
+FREQUENT = 1 << 18
 _MARK, _SMOOTH, _CHARACTERS = "▁", 0.1, 2.0**-20
 _BITS = np.uint64(44)
 
@@ -229,7 +229,7 @@ def score_documents(docs: DataFrame, learn_from: Column, doc_id: str = "doc_id",
     priced = stage(counts.mapInArrow(price, "word string, count long, price float"), "word-prices")
     usual = stage(priced.orderBy(F.desc("count"), "word").limit(FREQUENT), "frequent-words")
     common, common_count, common_price = (pa.concat_arrays(c.chunks) if c.num_chunks else pa.array([], c.type) for c in usual.toArrow().columns)
-    lists = (blocks.select("block", F.posexplode("words").alias("at", "word")).join(usual.select("word"), ["word"], "left_anti").join(priced, ["word"])
+    lists = (blocks.select("block", F.posexplode("words").alias("at", "word")).join(F.broadcast(usual.select("word")), ["word"], "left_anti").join(priced, ["word"])
              .groupBy("block").agg(F.collect_list(F.struct("at", "count", "price")).alias("known")))
     whole = np.log10(tokens + 0.5 * (kinds + 1))
 

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscan.llm.words import bitmap_of, in_bitmap, map_slices, mixed, string_hashes, words_of
+from shelfscan.llm.words import SLICE_BYTES, bitmap_of, in_bitmap, map_slices, mixed, string_hashes, words_of
 from shelfscan.session import stage
 
 WINDOW = 5
@@ -128,7 +128,7 @@ def _windows(df: DataFrame, sizes: list[int], bitmap: np.ndarray | None = None)
         return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(text)), pa.array(window.view(np.int64)),
                                            pa.array(position), pa.array(form), slots], ["id", "window", "position", "form", "slots"])
 
-    return map_slices(df, find, f"id {df.schema['id'].dataType.simpleString()}, window long, position long, form long, slots array<long>")
+    return map_slices(df, find, f"id {df.schema['id'].dataType.simpleString()}, window long, position long, form long, slots array<long>", size=SLICE_BYTES // 4)
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
