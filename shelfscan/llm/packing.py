@@ -20,7 +20,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from shelfscan.llm.words import map_slices, words_of
 
@@ -37,6 +36,8 @@ class WordTokens:
     """The token ids of words, remembered from one call to the next. Place 0 holds the id that ends a text."""
 
     def __init__(self, definition: str, end: int):
+        from tokenizers import Tokenizer  # only packing needs it
+
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one worker per core
         self.tokenizer, self.end = Tokenizer.from_str(definition), end
         # Most words are letters with a mark after them. Where a tokenizer takes both apart and in lower case, its model
