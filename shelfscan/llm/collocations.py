@@ -10,6 +10,7 @@ on, and tell which longer ones are worth a look; only they are sent as text.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,6 +29,8 @@ FILTERED = (1, 2, 3)
 BREAKS = "[.,;:!?\n\x0b\x0c\r]"
 #: Bytes of text in a shard.
 SHARD = 8 << 20
+#: Rows of counts that a task holds back to add up those of several shards.
+HELD = 2_000_000
 INDEX = "langs array<string>, words array<string>, lang_of_word binary, rows binary"
 
 
@@ -159,6 +162,27 @@ def unpacked(values: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(np.frombuffer(values, np.uint8).reshape(4, -1).T).view("<u4").ravel(), dtype=np.uint32)
 
 
+def added_up(parts: Iterator[pa.Table]) -> Iterator[pa.Table]:
+    """Sum ``count`` over equal rows of successive tables, so that a phrase of many shards is sent about once per task.
+
+    At most ``HELD`` rows and one more table are kept at a time.
+    """
+
+    def total(tables: list[pa.Table]) -> pa.Table:
+        both = pa.concat_tables(tables)
+        return both.group_by([c for c in both.column_names if c != "count"]).aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+
+    held: list[pa.Table] = []
+    for part in parts:
+        held.append(part)
+        if sum(t.num_rows for t in held) > HELD:
+            held = [total(held)]
+            if held[0].num_rows > HELD // 2:
+                yield held.pop()
+    if held:
+        yield total(held)
+
+
 def worth_counting(index: DataFrame, length: int, least: int, marks: dict[int, np.ndarray]) -> np.ndarray:
     """A bitmap of the phrases of ``length`` words that may occur ``least`` times.
 
@@ -167,8 +191,9 @@ def worth_counting(index: DataFrame, length: int, least: int, marks: dict[int, n
     buckets = np.uint64(bucket_count(index))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in shards(batches):
-            *_, (_, counts, hashes) = shard.phrases(length, marks)
+        found = (deque(shard.phrases(length, marks), maxlen=1).pop() for shard in shards(batches))
+        for sent in added_up(pa.table({"hash": hashes, "count": np.minimum(counts, least)}) for _, counts, hashes in found):
+            hashes, counts = sent["hash"].to_numpy(), sent["count"].to_numpy()
             bucket, keys = (hashes >> np.uint64(32)) % buckets, hashes.astype(np.uint32)
             order = np.lexsort((keys, bucket))
             keys, counts = keys[order], np.minimum(counts, least)[order]
@@ -188,24 +213,26 @@ def count_phrases(index: DataFrame, marks: dict[int, np.ndarray]) -> DataFrame:
     """(lang, phrase, n_words, count) of all phrases that ``marks`` lets pass, summed over shards. The phrase of no words counts all words."""
     buckets = np.uint64(bucket_count(index))
 
+    def spelled_out(shard: Shard) -> pa.Table:
+        used = shard.rows[shard.rows > 0] - 1
+        lang, phrase = [shard.langs], [pa.array([""] * len(shard.langs), pa.string())]
+        counts, hashes = [np.bincount(shard.lang_of_word[used], minlength=len(shard.langs))], [string_hashes(shard.langs)]
+        for spelled, own, marked in shard.phrases(LONGEST, marks):
+            if len(own):
+                lang.append(shard.langs.take(pa.array(shard.lang_of_word[spelled[0] - 1])))
+                phrase.append(pc.binary_join_element_wise(*(shard.words.take(pa.array(s - 1)) for s in spelled), " "))
+                counts.append(own)
+                hashes.append(marked)
+        return pa.table({"bucket": np.concatenate(hashes) % buckets, "lang": pa.concat_arrays(lang), "phrase": pa.concat_arrays(phrase),
+                         "count": np.concatenate(counts)})
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in shards(batches):
-            used = shard.rows[shard.rows > 0] - 1
-            lang, phrase = [shard.langs], [pa.array([""] * len(shard.langs), pa.string())]
-            counts, hashes = [np.bincount(shard.lang_of_word[used], minlength=len(shard.langs))], [string_hashes(shard.langs)]
-            for spelled, own, marked in shard.phrases(LONGEST, marks):
-                if len(own):
-                    lang.append(shard.langs.take(pa.array(shard.lang_of_word[spelled[0] - 1])))
-                    phrase.append(pc.binary_join_element_wise(*(shard.words.take(pa.array(s - 1)) for s in spelled), " "))
-                    counts.append(own)
-                    hashes.append(marked)
-            bucket = np.concatenate(hashes) % buckets
-            order = np.argsort(bucket, kind="stable")
-            own, start, _ = blocks(bucket[order])
-            at = pa.array(np.r_[start, len(order)].astype(np.int32))
-            columns = [pa.concat_arrays(lang), pa.concat_arrays(phrase), pa.array(np.concatenate(counts))]
-            yield pa.RecordBatch.from_arrays([pa.array(own), *(pa.ListArray.from_arrays(at, c.take(pa.array(order))) for c in columns)],
-                                             ["bucket", "lang", "phrase", "count"])
+        for sent in added_up(map(spelled_out, shards(batches))):
+            sent = sent.sort_by([("bucket", "ascending"), ("phrase", "ascending")]).combine_chunks()
+            own, start, _ = blocks(sent["bucket"].to_numpy())
+            at = pa.array(np.r_[start, sent.num_rows].astype(np.int32))
+            lists = [pa.ListArray.from_arrays(at, sent[c].combine_chunks()) for c in ("lang", "phrase", "count")]
+            yield pa.RecordBatch.from_arrays([pa.array(own), *lists], ["bucket", "lang", "phrase", "count"])
 
     def total(sent: pa.Table) -> pa.Table:
         flat = pa.table({c: pc.list_flatten(sent[c]) for c in ("lang", "phrase", "count")})
