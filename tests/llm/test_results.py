@@ -2,6 +2,7 @@
 
 import math
 import random
+import textwrap
 import re
 
 import numpy as np
@@ -14,7 +15,7 @@ from shelfscan.llm.dartminhash import near_duplicates, shingle_counts
 from shelfscan.llm.disclosure import DISCLOSURE, TEXTS, find_disclosures, sanitised
 from shelfscan.llm.lattice import Lattice, score_documents
 from shelfscan.llm.leakage import benchmark_leaks
-from shelfscan.llm.licences import find_licences
+from shelfscan.llm.licences import SENTENCES, find_licences
 from shelfscan.llm.mixing import mix_sources
 from shelfscan.llm.phrases import add_fingerprints, likeness
 from shelfscan.llm.queries import document_languages, document_quality
@@ -250,6 +251,29 @@ def test_licence_sentences_in_order(spark):
     assert {r.doc_id: r.licences for r in found.collect()} == {1: ["MIT"], 3: ["Apache-2.0"]}
 
 
+def test_licences_and_versions_are_told_apart(spark):
+    free = "This {} is free software{} you can redistribute it and/or modify\nit under the terms of the GNU {}General Public\nLicense as published by " \
+           "the Free Software\nFoundation{} either version {} of the License, or\n(at your option) any later version.\n"
+    mit = (f"{SENTENCES['mit-title-2']}\n\nCopyright (c) 2020 Ann Example\n\n{textwrap.fill(SENTENCES['mit-grant'], 60)}\n\n"
+           f"{textwrap.fill(SENTENCES['mit-condition'], 60)}\n")
+    bsd = f"{SENTENCES['bsd-grant']}\n\n3. {SENTENCES['bsd-endorse'].replace('the copyright holder', 'Example Labs')}"
+    texts = {
+        free.format("program", ":", "", ",", "3"): ["GPL-3.0-or-later"], free.format("program", ";", "", ";", "2"): ["GPL-2.0-or-later"],
+        free.format("program", ":", "Affero ", ",", "3"): ["AGPL-3.0-or-later"], free.format("library", ";", "Lesser ", ";", "2.1"): ["LGPL-2.1-or-later"],
+        free.format("library", ":", "Lesser ", ",", "3"): ["LGPL-3.0-or-later"],
+        "        GNU GENERAL PUBLIC LICENSE\n           Version 3, 29 June 2007\n\nMore.\n\n" + free.format("program", ":", "", ",", "3"): ["GPL-3.0"],
+        "This program is free software.": None, "This program is free software; you can sell it.": None,
+        mit: ["MIT"], textwrap.indent(mit, "# ", lambda line: True): ["MIT"], "/*\n" + textwrap.indent(mit, " * ", lambda line: True) + " */": ["MIT"],
+        "// This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0. If a copy": ["MPL-2.0"],
+        bsd: ["BSD-3-Clause"], SENTENCES["bsd-grant"]: ["BSD-2-Clause"], textwrap.fill(SENTENCES["isc-grant"], 50): ["ISC"],
+        SENTENCES["0bsd-grant"]: ["0BSD"], "CC0 1.0 Universal\n\nText": ["CC0-1.0"], "                 Apache License\n        Version 2.0, January 2004\n": ["Apache-2.0"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "Licensed under CC BY-NC 4.0.\nReleased under the MIT License.": ["CC-BY-NC-4.0", "MIT"],
+    }
+    found = {r.doc_id: r.licences for r in find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert {text: found.get(k) for k, text in enumerate(texts)} == texts
+
+
 def test_held_out_accuracy(spark, tables_small):
     docs = spark.read.parquet(f"{tables_small}/documents.parquet")
     langs = document_languages(spark, tables_small).where("held_out").join(docs.select("doc_id", "lang"), "doc_id")
