@@ -10,6 +10,7 @@ on, and tell which longer ones are worth a look; only they are sent as text.
 
 from __future__ import annotations
 
+import zlib
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,6 +30,8 @@ FILTERED = (1, 2, 3)
 BREAKS = "[.,;:!?\n\x0b\x0c\r]"
 #: Bytes of text in a shard.
 SHARD = 8 << 20
+#: Bits of a hash that tell rare phrases of a group apart. Equal ones only let a rare phrase pass.
+KEY_BITS = 26
 #: Rows of counts that a task holds back to add up those of several shards.
 HELD = 2_000_000
 INDEX = "langs array<string>, words array<string>, lang_of_word binary, rows binary"
@@ -154,12 +157,20 @@ def blocks(bucket: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Ascending or mostly equal numbers as differences, byte by byte, which compresses well."""
-    return np.diff(values.astype("<u4"), prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Ascending or mostly equal numbers, compressed as differences, byte by byte."""
+    return zlib.compress(np.diff(values.astype("<u4"), prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
 def unpacked(values: bytes) -> np.ndarray:
-    return np.cumsum(np.ascontiguousarray(np.frombuffer(values, np.uint8).reshape(4, -1).T).view("<u4").ravel(), dtype=np.uint32)
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(zlib.decompress(values), np.uint8).reshape(4, -1).T).view("<u4").ravel(), dtype=np.uint32)
+
+
+def table_bytes(table: pa.Table) -> bytes:
+    """A small table, compressed."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_table(table)
+    return sink.getvalue().to_pybytes()
 
 
 def added_up(parts: Iterator[pa.Table]) -> Iterator[pa.Table]:
@@ -194,7 +205,7 @@ def worth_counting(index: DataFrame, length: int, least: int, marks: dict[int, n
         found = (deque(shard.phrases(length, marks), maxlen=1).pop() for shard in shards(batches))
         for sent in added_up(pa.table({"hash": hashes, "count": np.minimum(counts, least)}) for _, counts, hashes in found):
             hashes, counts = sent["hash"].to_numpy(), sent["count"].to_numpy()
-            bucket, keys = (hashes >> np.uint64(32)) % buckets, hashes.astype(np.uint32)
+            bucket, keys = (hashes >> np.uint64(32)) % buckets, hashes.astype(np.uint32) >> np.uint32(32 - KEY_BITS)
             order = np.lexsort((keys, bucket))
             keys, counts = keys[order], np.minimum(counts, least)[order]
             own, start, end = blocks(bucket[order])
@@ -204,7 +215,7 @@ def worth_counting(index: DataFrame, length: int, least: int, marks: dict[int, n
     def total(sent: pa.Table) -> pa.Table:
         keys, counts = (np.concatenate([unpacked(v) for v in sent[c].to_pylist()]) for c in ("keys", "counts"))
         keys, which = np.unique(keys, return_inverse=True)
-        return pa.table({"place": place(keys[np.bincount(which, counts, len(keys)) >= least])})
+        return pa.table({"place": (keys[np.bincount(which, counts, len(keys)) >= least] >> np.uint32(KEY_BITS - BITMAP_BITS)).astype(np.int32)})
 
     return bitmap(index.mapInArrow(deal, "bucket long, keys binary, counts binary").groupBy("bucket").applyInArrow(total, "place int"))
 
@@ -229,16 +240,15 @@ def count_phrases(index: DataFrame, marks: dict[int, np.ndarray]) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for sent in added_up(map(spelled_out, shards(batches))):
             sent = sent.sort_by([("bucket", "ascending"), ("phrase", "ascending")]).combine_chunks()
-            own, start, _ = blocks(sent["bucket"].to_numpy())
-            at = pa.array(np.r_[start, sent.num_rows].astype(np.int32))
-            lists = [pa.ListArray.from_arrays(at, sent[c].combine_chunks()) for c in ("lang", "phrase", "count")]
-            yield pa.RecordBatch.from_arrays([pa.array(own), *lists], ["bucket", "lang", "phrase", "count"])
+            own, start, end = blocks(sent["bucket"].to_numpy())
+            sent = sent.drop_columns("bucket")
+            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array([table_bytes(sent[a:b]) for a, b in zip(start, end)], pa.binary())], ["bucket", "phrases"])
 
     def total(sent: pa.Table) -> pa.Table:
-        flat = pa.table({c: pc.list_flatten(sent[c]) for c in ("lang", "phrase", "count")})
+        flat = pa.concat_tables(pa.ipc.open_stream(part.as_buffer()).read_all() for part in sent["phrases"])
         return flat.group_by(["lang", "phrase"]).aggregate([("count", "sum")]).rename_columns(["lang", "phrase", "count"])
 
-    dealt = index.mapInArrow(deal, "bucket long, lang array<string>, phrase array<string>, count array<long>")
+    dealt = index.mapInArrow(deal, "bucket long, phrases binary")
     n_words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
     return dealt.groupBy("bucket").applyInArrow(total, "lang string, phrase string, count long").withColumn("n_words", n_words)
 
