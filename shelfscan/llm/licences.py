@@ -121,12 +121,15 @@ def _identifiers(lines: Column, names: dict[str, str]) -> Column:
 
 def _licences(identifiers: Column, rules: list[tuple[str, list[str]]]) -> Column:
     """The licences whose rules fit. What one rule has used is not there for later ones."""
-    row, licences = F.concat(F.lit(" "), F.array_join(identifiers, "  "), F.lit(" ")), []
-    for licence, steps in rules:
-        shown = F.lit(f" {'  '.join(steps)} ")
-        licences.append(F.when(F.contains(row, shown), F.lit(licence)))
-        row = F.replace(row, shown, F.lit(" | "))
-    return F.array_compact(F.array(*licences))
+    row = F.concat(F.lit(" "), F.array_join(identifiers, "  "), F.lit(" "))
+    steps = F.array(*(F.struct(F.lit(licence).alias("licence"), F.lit(f" {'  '.join(names)} ").alias("shown")) for licence, names in rules))
+
+    def apply(seen: Column, rule: Column) -> Column:
+        fits = F.contains(seen["row"], rule["shown"])
+        return F.struct(F.replace(seen["row"], rule["shown"], F.lit(" | ")).alias("row"),
+                        F.when(fits, F.array_append(seen["found"], rule["licence"])).otherwise(seen["found"]).alias("found"))
+
+    return F.aggregate(steps, F.struct(row.alias("row"), F.array().cast("array<string>").alias("found")), apply, lambda seen: seen["found"])
 
 
 def find_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sentences: dict[str, str] | None = None,
