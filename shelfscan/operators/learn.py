@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.fpm import FPGrowth
-from pyspark.ml.feature import HashingTF, IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (HashingTF, IndexToString, OneHotEncoder, StringIndexer, VarianceThresholdSelector, VectorAssembler,
+                                VectorSlicer)
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ RUN = "scrapy_time"
 MATERIALS = schemas.MATERIALS
 PRICE_ERRORS = "scrapy_time timestamp_ntz, rows bigint, rmse double, mae double, baseline_rmse double"
 PREDICTED_FITS = "product_id string, scrapy_time timestamp_ntz, product_name string, predicted_fit string, confidence double"
+#: Tree learning holds every feature of a row as a number of four bytes. A partition has about so many bytes of them at most.
+TREE_PARTITION_BYTES = 32 << 20
 BUNDLES = "colors array<string>, styles bigint, share double"
 BLENDS = f"cluster int, products bigint, {', '.join(f'avg_{m} double' for m in MATERIALS)}, blend string"
 
@@ -57,19 +60,26 @@ def price_model(history: DataFrame, test_share: float = 0.25, seed: int = 7) ->
     rows = _features(history.where(F.col("product_price").isNotNull()).distinct())
     rows = rows.join(_later_runs(rows, test_share), [RUN])
     train, test = rows.where(~F.col("is_test")), rows.where(F.col("is_test"))
-    if train.isEmpty():
+    n_train, mean_price = train.agg(F.count(F.lit(1)), F.avg("product_price")).first()
+    if not n_train:
         return history.sparkSession.createDataFrame([], PRICE_ERRORS)
-    stages = [
+    features = Pipeline(stages=[
         StringIndexer(inputCols=["fit", "color"], outputCols=["fit_i", "color_i"], handleInvalid="keep"),
         OneHotEncoder(inputCols=["fit_i", "color_i"], outputCols=["fit_v", "color_v"], handleInvalid="keep"),
         HashingTF(inputCol="name_words", outputCol="name_v", numFeatures=1 << 12),
         VectorAssembler(inputCols=["fit_v", "color_v", "name_v", "height", "no_height"]
-                        + [f"{m}_pct" for m in MATERIALS], outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="product_price", maxIter=30, maxDepth=4, seed=seed),
-    ]
-    model = Pipeline(stages=stages).fit(train)
-    mean_price = train.agg(F.avg("product_price")).scalar()
-    scored = model.transform(test)
+                        + [f"{m}_pct" for m in MATERIALS], outputCol="all_features"),
+        VarianceThresholdSelector(featuresCol="all_features", outputCol="varying"),
+    ]).fit(train)
+    # No tree can split on a feature that is the same in all training rows, as most places for name words are.
+    used = features.stages[-1].selectedFeatures or [0]
+    features = PipelineModel([*features.stages[:-1], VectorSlicer(inputCol="all_features", outputCol="features", indices=used)])
+    learned = features.transform(train).select("features", "product_price")
+    partitions = math.ceil(n_train * len(used) * 4 / TREE_PARTITION_BYTES)
+    if partitions > 1:
+        learned = learned.repartition(max(partitions, history.sparkSession.sparkContext.defaultParallelism))
+    model = GBTRegressor(featuresCol="features", labelCol="product_price", maxIter=30, maxDepth=4, seed=seed).fit(learned)
+    scored = model.transform(features.transform(test))
     err = F.col("prediction") - F.col("product_price")
     return scored.groupBy(RUN).agg(
         F.count(F.lit(1)).alias("rows"),

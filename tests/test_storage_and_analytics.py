@@ -157,6 +157,25 @@ def test_price_model_beats_the_mean_on_later_runs(spark, tables_small):
     assert model_sq < base_sq
 
 
+def test_price_model_learns_from_features_that_vary(spark, monkeypatch):
+    # Products made up for the test: two names and colours over four runs.
+    products = [(f"{i:010}", "0000000", "000", f"{kind}_jeans", colour, "Slim", price, None, None, 98, 0, 2, 0)
+                for i, (kind, colour, price) in enumerate([("slim", "Blue", 20.0), ("wide", "Black", 40.0)] * 10)]
+    runs = spark.createDataFrame([(run,) for run in range(1, 5)], "run int").select(F.make_timestamp_ntz(
+        F.lit(2025), F.lit(1), "run", F.lit(0), F.lit(0), F.lit(0)).alias("scrapy_time"))
+    layout = ("product_id string, style_id string, color_id string, product_name string, color string, fit string, product_price double, "
+              "size_number string, size_model string, cotton int, polyester int, spandex int, elasterell int")
+    learned = []
+    fit = learn.GBTRegressor.fit
+    monkeypatch.setattr(learn.GBTRegressor, "fit", lambda self, rows: learned.append(rows) or fit(self, rows))
+    report = learn.price_model(spark.createDataFrame(products, layout).crossJoin(runs)).collect()
+    assert report and all(r.rows == 20 and r.rmse < 1 < r.baseline_rmse for r in report)
+    assert learned[0].first()["features"].size == 4
+    # With nothing that varies, the model is the price itself.
+    report = learn.price_model(spark.createDataFrame(products[:1], layout).crossJoin(runs)).collect()
+    assert report and all(r.rows == 1 and r.rmse == 0 for r in report)
+
+
 def test_material_clusters_cover_every_current_product(spark, tables_small):
     history = H.typed_history(tables.catalog_history(spark, tables_small))
     clusters = learn.material_clusters(history).collect()
