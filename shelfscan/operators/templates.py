@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfscan.functions import scalars as S
 from shelfscan.functions.markup import element_paths
+from shelfscan.operators.extract import few_pages
 from shelfscan.profile import DEFAULT, SiteProfile
 from shelfscan.session import stage
 
@@ -22,7 +23,7 @@ def page_paths(captures: DataFrame, profile: SiteProfile = DEFAULT) -> DataFrame
     """(capture_id, scrapy_time, kind, paths): the distinct element paths of every page, copies of a capture counted once."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_pages(batches):
             paths = pa.array([element_paths(html) for html in batch.column(3).to_pylist()], pa.list_(pa.string()))
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], paths], ["capture_id", "stamp", "product", "paths"])
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from shelfscan.operators import extract, history, reshape, variants
@@ -67,3 +68,12 @@ def test_run_filter_of_the_manifest_jobs_reaches_the_scan(spark, tables_tiny):
     assert "LessThanOrEqual(scrapy_time,2026-07-06 09:53~)" in plan
     stamps = {r.scrapy_time[:16] for r in picked.select("scrapy_time").collect()}
     assert stamps <= {"2026-07-06 09:53"}
+
+
+def test_pages_are_parsed_a_few_at_a_time():
+    pages = [f"<h1>{i}</h1>" for i in range(1000)]
+    batch = pa.record_batch({"capture_id": range(1000), "scrapy_time": ["2025-01-01 00:00"] * 1000, "url": ["u"] * 1000, "html": pages})
+    selectors = (extract.Selector("found", "h1"),)
+    parsed = list(extract._page_parser(selectors, extract.parsed_schema(selectors))(iter([batch])))
+    assert max(part.num_rows for part in parsed) <= extract.PAGES_AT_ONCE < 100
+    assert [row["found"][0]["text"] for part in parsed for row in part.to_pylist()] == [str(i) for i in range(1000)]
