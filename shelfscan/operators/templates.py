@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfscan.functions import scalars as S
 from shelfscan.functions.markup import element_paths
-from shelfscan.operators.extract import few_pages
+from shelfscan.operators.extract import few_pages, few_pages_sent
 from shelfscan.profile import DEFAULT, SiteProfile
 from shelfscan.session import stage
 
@@ -38,7 +38,8 @@ def markup_drift(captures: DataFrame, profile: SiteProfile = DEFAULT) -> DataFra
     A path of either run has a row, so one that vanished shows too. Copies of a capture
     count once. The first run of a kind has nothing to drift from.
     """
-    pages = stage(page_paths(captures, profile), "page-paths")
+    with few_pages_sent(captures.sparkSession):
+        pages = stage(page_paths(captures, profile), "page-paths")
     runs = pages.groupBy("kind", RUN).agg(F.count(F.lit(1)).alias("all"))
     in_order = Window.partitionBy("kind").orderBy(RUN)
     runs = runs.select("kind", RUN, "all", F.lag(RUN).over(in_order).alias("before"), F.lead(RUN).over(in_order).alias("after"))

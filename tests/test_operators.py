@@ -5,8 +5,10 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from shelfscan import schemas
 from shelfscan.operators import extract, history, reshape, variants
 from shelfscan.sources import tables
+from shelfscan.streaming.tables import read_table
 from tests import storefront as sf
 
 
@@ -77,3 +79,24 @@ def test_pages_are_parsed_a_few_at_a_time():
     parsed = list(extract._page_parser(selectors, extract.parsed_schema(selectors))(iter([batch])))
     assert max(part.num_rows for part in parsed) <= extract.PAGES_AT_ONCE < 100
     assert [row["found"][0]["text"] for part in parsed for row in part.to_pylist()] == [str(i) for i in range(1000)]
+
+
+def test_workers_receive_few_pages_at_once(spark, monkeypatch):
+    def batch_sizes(captures, selectors):
+        def sizes(batches):
+            for batch in batches:
+                yield pa.record_batch({"capture_id": batch.column(0)[:1], "scrapy_time": ["2025-01-01 00:00"], "url": [str(batch.num_rows)]})
+        return captures.select("capture_id").mapInArrow(sizes, "capture_id long, scrapy_time string, url string")
+
+    monkeypatch.setattr(extract, "parse_pages", batch_sizes)
+    before = spark.conf.get(extract.BATCH_ROWS)
+    received = [int(row.url) for row in extract.parsed_captures(spark.range(0, 1000, 1, 2).toDF("capture_id")).collect()]
+    assert sum(received) == 1000 and max(received) <= extract.PAGES_AT_ONCE
+    assert spark.conf.get(extract.BATCH_ROWS) == before
+
+
+def test_missing_state_is_read_without_python_workers(spark, scratch):
+    missing = read_table(spark, f"{scratch}/none", schemas.HISTORY)
+    assert missing.count() == 0
+    assert [(f.name, f.dataType) for f in missing.schema] == [(f.name, f.dataType) for f in schemas.HISTORY]
+    assert "ExistingRDD" not in missing._jdf.queryExecution().toString()
